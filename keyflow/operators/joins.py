@@ -57,7 +57,7 @@ def lookup(df: DataFrame, table: DataFrame, key: str, columns: list[str]) -> Dat
     ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks at
     run time) and otherwise sort-merge joins, where skewed keys are split.
     """
-    return df.join(table.select(key, *columns), key, "left")
+    return df.join(table.select(key, *columns), key, "left").select(*df.columns, *columns)
 
 
 def read_jdbc_table(spark, url: str, table: str, properties: dict[str, str] | None = None
