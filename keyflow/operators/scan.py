@@ -37,7 +37,7 @@ DEFAULT_ROWS_PER_CHUNK = 4_000_000
 # Upper bound on the number of split keys; the list is broadcast to every task.
 DEFAULT_MAX_HOT_KEYS = 100_000
 
-_OPS = ("lag", "max", "min", "sum", "count", "last")
+_OPS = ("lag", "max", "min", "sum", "count", "last", "concat")
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class Scan:
     """One running aggregate.
 
     ``op`` is one of ``lag`` (value of the previous row), ``max``, ``min``,
-    ``sum``, ``count`` (non-null values) or ``last`` (latest non-null value).
+    ``sum``, ``count`` (non-null values), ``last`` (latest non-null value) or
+    ``concat`` (running concatenation of array values, in order).
     ``inclusive`` says whether the current row takes part (ignored by ``lag``).
     """
 
@@ -75,6 +76,8 @@ def _local(spec: Scan, w) -> Column:
         return F.sum(spec.expr).over(frame)
     if spec.op == "count":
         return F.count(spec.expr).over(frame)
+    if spec.op == "concat":
+        return F.flatten(F.collect_list(spec.expr).over(frame))
     return F.last(spec.expr, ignorenulls=True).over(frame)
 
 
@@ -89,6 +92,9 @@ def _summary(spec: Scan, order_key: Column) -> Column:
         return F.sum(spec.expr)
     if spec.op == "count":
         return F.count(spec.expr)
+    if spec.op == "concat":
+        items = F.array_sort(F.collect_list(F.struct(order_key.alias("o"), spec.expr.alias("v"))))
+        return F.flatten(F.transform(items, lambda x: x["v"]))
     return F.max_by(spec.expr, F.when(spec.expr.isNotNull(), order_key))
 
 
@@ -102,6 +108,8 @@ def _carry(spec: Scan, col: Column, w) -> Column:
         return F.min(col).over(before)
     if spec.op in ("sum", "count"):
         return F.sum(col).over(before)
+    if spec.op == "concat":
+        return F.flatten(F.collect_list(col).over(before))
     return F.last(col, ignorenulls=True).over(before)
 
 
@@ -114,6 +122,8 @@ def _combine(spec: Scan, local: Column, carry: Column, first_in_chunk: Column) -
         return F.least(local, carry)
     if spec.op == "count":
         return (local + F.coalesce(carry, F.lit(0))).cast("long")
+    if spec.op == "concat":
+        return F.when(carry.isNull(), local).otherwise(F.concat(carry, local))
     if spec.op == "sum":
         return F.when(local.isNull() & carry.isNull(), F.lit(None)).otherwise(
             F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0)))
