@@ -15,23 +15,28 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.time import ms_to_ts
 from keyflow.operators.clean import complete_readings, switches, threshold_rules
-from keyflow.operators.scan import DEFAULT_ROWS_PER_CHUNK, Scan, keyed_scan
+from keyflow.operators.scan import DEFAULT_ROWS_PER_CHUNK, Chunking, Scan, keyed_scan, plan_chunks
 
 READING_ORDER = ("event_time", "reading_id")
 
 
+def _reading_base(readings: DataFrame) -> DataFrame:
+    return complete_readings(readings).select("reading_id", "device_id", "temp", "event_time")
+
+
 def with_previous_reading(readings: DataFrame,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                          chunking: Chunking | None = None, keep_chunk: bool = False) -> DataFrame:
     """Valid readings (once per id) with the device's previous valid reading.
 
     Adds ``prev_temp`` and ``prev_time``; both are null for a device's first
     reading.  Copies of a reading are dropped inside the scan's shuffle.
     """
-    base = complete_readings(readings).select("reading_id", "device_id", "temp", "event_time")
-    return keyed_scan(base, ["device_id"], list(READING_ORDER),
+    return keyed_scan(_reading_base(readings), ["device_id"], list(READING_ORDER),
                       [Scan("prev_temp", "lag", F.col("temp")),
                        Scan("prev_time", "lag", F.col("event_time"))],
-                      dedup=["reading_id"], rows_per_chunk=rows_per_chunk)
+                      dedup=["reading_id"], rows_per_chunk=rows_per_chunk, chunking=chunking,
+                      keep_chunk=keep_chunk)
 
 
 def _alert_columns(df: DataFrame, *extra: str) -> DataFrame:
@@ -168,12 +173,12 @@ def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str, id_col
     earlier interval of its key has ended.
     """
     order = [start, id_col]
+    plan = plan_chunks(df, keys, F.col(start), rows_per_chunk)
     reach = keyed_scan(df, keys, order, [Scan("_reach", "max", F.col(end), inclusive=False)],
-                       rows_per_chunk=rows_per_chunk)
+                       chunking=plan, keep_chunk=True)
     flagged = reach.withColumn(
         "_new", F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), 1).otherwise(0))
-    grouped = keyed_scan(flagged, keys, order, [Scan("_grp", "sum", F.col("_new"))],
-                         rows_per_chunk=rows_per_chunk)
+    grouped = keyed_scan(flagged, keys, order, [Scan("_grp", "sum", F.col("_new"))], chunking=plan)
     return (grouped.groupBy(*keys, "_grp")
             .agg(F.min(start).alias("open_from"), F.max(end).alias("open_until"),
                  F.count(F.lit(1)).alias("n"))
@@ -226,19 +231,19 @@ def sustained_rise(readings: DataFrame, hold_ms: int = 1000,
     Returns ``(alerts, non_rising)``; ``non_rising`` is the side output of
     first, equal and lower readings.
     """
-    prev = with_previous_reading(readings, rows_per_chunk)
+    base = _reading_base(readings)
+    plan = plan_chunks(base, ["device_id"], F.col("event_time"), rows_per_chunk)
+    prev = with_previous_reading(readings, chunking=plan, keep_chunk=True)
     flagged = prev.withColumn(
         "rising", F.col("prev_temp").isNotNull() & (F.col("temp") > F.col("prev_temp")))
     non_rising_time = F.when(~F.col("rising"), F.col("event_time"))
-    runs = keyed_scan(
-        flagged, ["device_id"], list(READING_ORDER),
-        [Scan("run", "count", non_rising_time)],
-        rows_per_chunk=rows_per_chunk)
+    runs = keyed_scan(flagged, ["device_id"], list(READING_ORDER),
+                      [Scan("run", "count", non_rising_time)], chunking=plan, keep_chunk=True)
     # Time of the next non-rising reading: a reversed scan (later rows first).
     rev = runs.withColumn("_neg_t", -F.col("event_time")).withColumn("_neg_id", -F.col("reading_id"))
     ends = keyed_scan(rev, ["device_id"], ["_neg_t", "_neg_id"],
                       [Scan("next_stop", "last", non_rising_time, inclusive=False)],
-                      rows_per_chunk=rows_per_chunk)
+                      chunking=plan, reverse_chunks=True)
     per_run = (ends.where(F.col("rising"))
                .groupBy("device_id", "run")
                .agg(F.array_sort(F.collect_list(F.col("event_time"))).alias("times"),
@@ -262,6 +267,6 @@ def sustained_rise(readings: DataFrame, hold_ms: int = 1000,
     alerts = (per_run.select("device_id", F.explode(F.aggregate("times", acc0, step, finish))
                              .alias("alert_ms"))
               .select("device_id", ms_to_ts("alert_ms").alias("alert_time")))
-    side = (flagged.where(~F.col("rising"))
+    side = (flagged.drop("_chunk").where(~F.col("rising"))
             .select("reading_id", "device_id", ms_to_ts("event_time").alias("event_time"), "temp"))
     return alerts, side

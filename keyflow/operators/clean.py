@@ -10,10 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 READING_FIELDS = ("device_id", "temp", "event_time")
 
 
+def identical_rows_once(df: DataFrame) -> DataFrame:
+    """Drop rows that are exact copies of another row.
+
+    Grouping keys are the non-floating columns; floating columns ride along
+    with ``first``.  Unlike ``distinct``, this keeps values such as ``-0.0``
+    exactly as stored (grouping normalises them), and it still plans a hash
+    aggregate with a map-side partial step.
+    """
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    if not floats:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in floats]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats]).select(*df.columns)
+
+
 def complete_readings(readings: DataFrame) -> DataFrame:
     """Rows whose device, temperature and event time are all present."""
     return readings.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull()
@@ -23,13 +39,13 @@ def complete_readings(readings: DataFrame) -> DataFrame:
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Complete readings, one row per ``reading_id``.
 
-    Copies of a reading agree on device, temperature and event time, so any
-    copy represents it.  The dedup shuffles on ``reading_id``, which spreads
-    evenly however skewed devices are.
+    Copies of a reading agree on device, temperature and event time, so
+    identical rows of these columns are the readings; a hash aggregate
+    removes the copies, and its shuffle spreads evenly however skewed
+    devices are.
     """
-    return (complete_readings(readings)
-            .select("reading_id", "device_id", "temp", "event_time")
-            .dropDuplicates(["reading_id"]))
+    return identical_rows_once(complete_readings(readings)
+                               .select("reading_id", "device_id", "temp", "event_time"))
 
 
 def arrivals(readings: DataFrame) -> DataFrame:
@@ -38,20 +54,21 @@ def arrivals(readings: DataFrame) -> DataFrame:
     Re-read copies share ``(src_partition, src_offset)``; a resent reading
     gets a new offset and so stays a separate arrival.
     """
-    return (readings.where(F.col("event_time").isNotNull())
-            .dropDuplicates(["src_partition", "src_offset"]))
+    return identical_rows_once(readings.where(F.col("event_time").isNotNull()))
 
 
 def threshold_rules(updates: DataFrame) -> DataFrame:
-    """Threshold updates with device, threshold and time present, once per id."""
-    return (updates.where(F.col("device_id").isNotNull() & F.col("threshold").isNotNull()
-                          & F.col("event_time").isNotNull())
-            .dropDuplicates(["update_id"]))
+    """Threshold updates with device, threshold and time present, once per id (copies are identical)."""
+    return identical_rows_once(updates.where(
+        F.col("device_id").isNotNull() & F.col("threshold").isNotNull() & F.col("event_time").isNotNull()))
 
 
 def switches(gate_switches: DataFrame, need_duration: bool = True) -> DataFrame:
-    """Gate switches with device and time (and, by default, duration) present, once per id."""
+    """Gate switches with device and time (and, by default, duration) present, once per id.
+
+    Rows sharing a ``switch_id`` are identical copies.
+    """
     cond = F.col("device_id").isNotNull() & F.col("event_time").isNotNull()
     if need_duration:
         cond = cond & F.col("duration_ms").isNotNull()
-    return gate_switches.where(cond).dropDuplicates(["switch_id"])
+    return gate_switches.where(cond).distinct()

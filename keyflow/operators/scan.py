@@ -164,12 +164,33 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
     return spark.createDataFrame(out, ordered)
 
 
+@dataclass(frozen=True)
+class Chunking:
+    """How a key's rows are cut into chunks: the hot keys and their chunk lengths, or none.
+
+    Scans chained over the same rows (same keys, same order) reuse one
+    ``Chunking`` and the ``_chunk`` column kept by the first scan, so the
+    key counts run once and later scans find the rows already partitioned.
+    """
+
+    hot: DataFrame | None
+
+
+def plan_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> Chunking:
+    """Count rows per key and decide which keys to cut into chunks."""
+    return Chunking(hot_key_chunks(df, keys, chunk_on, rows_per_chunk, max_hot_keys))
+
+
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                scans: Sequence[Scan], *, chunk_on: Column | None = None,
                chunk_size: int | None = None,
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-               dedup: Sequence[str] | None = None) -> DataFrame:
+               dedup: Sequence[str] | None = None,
+               chunking: Chunking | None = None, keep_chunk: bool = False,
+               reverse_chunks: bool = False) -> DataFrame:
     """Add one column per ``Scan``, computed over each key's rows in ``order``.
 
     ``order`` must be ascending and total (ties broken by an id), and its
@@ -177,30 +198,39 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     column).  ``dedup`` names columns that identify copies of a row; copies
     must share the key and ``chunk_on`` value, and are dropped inside the
     same shuffle that partitions the scan.
+
+    To chain scans over the same rows, pass the ``Chunking`` from
+    ``plan_chunks`` to each and ``keep_chunk=True`` to all but the last; a
+    scan in the opposite direction (negated order columns) over a kept
+    ``_chunk`` sets ``reverse_chunks=True``.
     """
     keys = list(keys)
     order_cols = _cols(order)
     chunk_on = order_cols[0] if chunk_on is None else chunk_on
+    has_chunk = "_chunk" in df.columns
 
     if chunk_size is not None:
-        chunked = df.withColumn("_chunk", F.floor(chunk_on / F.lit(chunk_size)).cast("long"))
+        chunked = df if has_chunk else df.withColumn(
+            "_chunk", F.floor(chunk_on / F.lit(chunk_size)).cast("long"))
     else:
-        hot = hot_key_chunks(df, keys, chunk_on, rows_per_chunk, max_hot_keys)
-        if hot is None:
-            part = df.repartition(*keys)
+        if chunking is None:
+            chunking = plan_chunks(df, keys, chunk_on, rows_per_chunk, max_hot_keys)
+        if chunking.hot is None:
+            part = df
             if dedup:
-                part = part.dropDuplicates(keys + list(dedup))
+                part = part.repartition(*keys).dropDuplicates(keys + list(dedup))
             w = Window.partitionBy(*keys).orderBy(*order_cols)
             return part.select("*", *[_local(s, w).alias(s.name) for s in scans])
-        chunked = (df.join(F.broadcast(hot), keys, "left")
-                   .withColumn("_chunk", F.coalesce(
-                       F.floor(chunk_on / F.col("_chunk_len")).cast("long"), F.lit(0).cast("long")))
-                   .drop("_chunk_len"))
+        chunked = df if has_chunk else (
+            df.join(F.broadcast(chunking.hot), keys, "left")
+            .withColumn("_chunk", F.coalesce(
+                F.floor(chunk_on / F.col("_chunk_len")).cast("long"), F.lit(0).cast("long")))
+            .drop("_chunk_len"))
 
     part_keys = keys + ["_chunk"]
-    part = chunked.repartition(*part_keys)
+    part = chunked
     if dedup:
-        part = part.dropDuplicates(part_keys + list(dedup))
+        part = part.repartition(*part_keys).dropDuplicates(part_keys + list(dedup))
 
     w = Window.partitionBy(*part_keys).orderBy(*order_cols)
     local = part.select("*", F.row_number().over(w).alias("_rn"),
@@ -209,14 +239,14 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     order_key = F.struct(*order_cols)
     summary = local.groupBy(*part_keys).agg(
         *[_summary(s, order_key).alias(f"_s_{s.name}") for s in scans])
-    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    wc = Window.partitionBy(*keys).orderBy(-F.col("_chunk") if reverse_chunks else F.col("_chunk"))
     carry = summary.select(*part_keys, *[_carry(s, F.col(f"_s_{s.name}"), wc).alias(f"_c_{s.name}")
                                          for s in scans])
 
     joined = local.join(carry, part_keys, "left")
     first = F.col("_rn") == 1
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
+    kept = [c for c in df.columns if c != "_chunk"] + (["_chunk"] if keep_chunk else [])
+    return joined.select(
+        *[F.col(c) for c in kept],
         *[_combine(s, F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}"), first).alias(s.name)
           for s in scans])
-    return out

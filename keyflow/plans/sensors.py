@@ -15,7 +15,8 @@ from keyflow.functions.format import double_text
 from keyflow.functions.time import (MS_PER_HOUR, floor_ms, ms_to_ts, utc_day_of_ms,
                                     utc_hour_of_ms)
 from keyflow.operators import alerts, dataflow, joins, windows
-from keyflow.operators.clean import complete_readings, threshold_rules, valid_readings
+from keyflow.operators.clean import (complete_readings, identical_rows_once, threshold_rules,
+                                    valid_readings)
 from keyflow.sources.tables import read_table
 
 MINUTES_15 = 15 * 60 * 1000
@@ -77,8 +78,9 @@ FROM b GROUP BY device_id, ws
 def _arrivals_with_temp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrivals with device and temperature; exact re-reads once, resends kept."""
     r = _readings(spark, base_dir)
-    return (r.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
-            .dropDuplicates(["src_partition", "src_offset"]))
+    arr = (r.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
+           .select("device_id", "temp", "arrival_ts", "src_partition", "src_offset"))
+    return identical_rows_once(arr)
 
 
 ARRIVALS_CTE = """
@@ -136,7 +138,10 @@ FROM b GROUP BY device_id, ws
 
 def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device, event-time sessions that close after one hour without a reading."""
-    return windows.session_stats(_valid_with_ts(spark, base_dir), ["device_id"], "ts", MS_PER_HOUR)
+    base = complete_readings(_readings(spark, base_dir)).select(
+        "reading_id", "device_id", "temp", "event_time")
+    return windows.session_stats(base, ["device_id"], "event_time", MS_PER_HOUR, ["reading_id"],
+                                 ms_to_ts, dedup=["reading_id"])
 
 
 WINDOW_SESSION_SQL = f"""
@@ -154,8 +159,12 @@ FROM g GROUP BY device_id, sid
 
 def window_session_proctime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device, processing-time sessions that close after one hour without an arrival."""
-    return windows.session_stats(_arrivals_with_temp(spark, base_dir), ["device_id"], "arrival_ts",
-                                 MS_PER_HOUR)
+    r = _readings(spark, base_dir).where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
+    base = r.select("device_id", "temp", "src_partition", "src_offset",
+                    F.unix_micros("arrival_ts").alias("at_us"))
+    return windows.session_stats(base, ["device_id"], "at_us", MS_PER_HOUR * 1000,
+                                 ["src_partition", "src_offset"], F.timestamp_micros,
+                                 dedup=["src_partition", "src_offset"])
 
 
 WINDOW_SESSION_PROCTIME_SQL = f"""

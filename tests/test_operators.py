@@ -68,8 +68,8 @@ def test_sustained_rise_example(spark):
 
 def test_session_window_touching_spans_merge(spark):
     r = readings_df(spark, [(0, 1), (3_600_000, 3), (7_200_001, 5)])
-    s = windows.session_stats(r.withColumn("ts", F.timestamp_millis("event_time")), ["device_id"],
-                              "ts", 3_600_000)
+    s = windows.session_stats(r, ["device_id"], "event_time", 3_600_000, ["reading_id"],
+                              F.timestamp_millis)
     got = sorted((int(x.session_start.timestamp() * 1000) - T0, int(x.session_end.timestamp() * 1000)
                   - T0, x.n) for x in s.collect())
     assert got == [(0, 7_200_000, 2), (7_200_001, 10_800_001, 1)]
@@ -103,6 +103,17 @@ def test_split_scan_equals_plain_scan(spark, sf001):
     assert sorted(s_plain.collect()) == sorted(s_split.collect())
 
 
+def test_split_sessions_equal_plain_sessions(spark, sf001):
+    r = read_table(spark, sf001, "readings").where(
+        F.col("device_id").isNotNull() & F.col("temp").isNotNull() & F.col("event_time").isNotNull())
+    base = r.select("reading_id", "device_id", "temp", "event_time")
+    plain = windows.session_stats(base, ["device_id"], "event_time", 3_600_000, ["reading_id"],
+                                  F.timestamp_millis, dedup=["reading_id"])
+    split = windows.session_stats(base, ["device_id"], "event_time", 3_600_000, ["reading_id"],
+                                  F.timestamp_millis, dedup=["reading_id"], rows_per_chunk=40)
+    assert sorted(plain.collect()) == sorted(split.collect())
+
+
 def test_split_scan_for_rules_and_gate(spark, sf001):
     readings = read_table(spark, sf001, "readings")
     updates = read_table(spark, sf001, "threshold_updates")
