@@ -35,7 +35,7 @@ def with_previous_reading(readings: DataFrame,
     return keyed_scan(_reading_base(readings), ["device_id"], list(READING_ORDER),
                       [Scan("prev_temp", "lag", F.col("temp")),
                        Scan("prev_time", "lag", F.col("event_time"))],
-                      dedup=["reading_id"], rows_per_chunk=rows_per_chunk, chunking=chunking,
+                      dedup=True, rows_per_chunk=rows_per_chunk, chunking=chunking,
                       keep_chunk=keep_chunk)
 
 
@@ -100,7 +100,7 @@ def rules_asof(readings: DataFrame, updates: DataFrame, with_previous: bool = Fa
         scans.append(Scan("prev_temp", "last", F.col("temp"), inclusive=False))
     merged = keyed_scan(_rules_and_readings(readings, updates), ["device_id"],
                         ["event_time", "kind_order", "id"], scans,
-                        dedup=["kind_order", "id"], rows_per_chunk=rows_per_chunk)
+                        dedup=True, rows_per_chunk=rows_per_chunk)
     out = (merged.where(F.col("kind_order") == 1)
            .withColumn("threshold", F.when(F.col("rule") != 0, F.col("rule")))
            .withColumnRenamed("id", "reading_id"))
@@ -128,7 +128,7 @@ def running_high_count(readings: DataFrame, above: float = 30.0,
     high = (complete_readings(readings).where(F.col("temp") > F.lit(above))
             .select("reading_id", "device_id", "event_time"))
     counted = keyed_scan(high, ["device_id"], list(READING_ORDER),
-                         [Scan("n", "count", F.lit(1))], dedup=["reading_id"],
+                         [Scan("n", "count", F.lit(1))], dedup=True,
                          rows_per_chunk=rows_per_chunk)
     return counted.select("reading_id", "device_id", ms_to_ts("event_time").alias("event_time"), "n")
 
@@ -158,7 +158,7 @@ def gated_readings(readings: DataFrame, gate_switches: DataFrame,
                       F.col("event_time") + F.col("duration_ms"))
     scanned = keyed_scan(merged, ["device_id"], ["event_time", "kind_order", "id"],
                          [Scan("open_until", "max", deadline)],
-                         dedup=["kind_order", "id"], rows_per_chunk=rows_per_chunk)
+                         dedup=True, rows_per_chunk=rows_per_chunk)
     return (scanned.where((F.col("kind_order") == 1) & (F.col("event_time") < F.col("open_until")))
             .select(F.col("id").alias("reading_id"), "device_id",
                     ms_to_ts("event_time").alias("event_time"), "temp"))
@@ -207,7 +207,7 @@ def connect_keyed(readings: DataFrame, gate_switches: DataFrame,
     merged = _switch_and_reading_stream(readings, gate_switches, need_duration=False)
     numbered = keyed_scan(merged, ["device_id"], ["event_time", "kind_order", "id"],
                           [Scan("seq_no", "count", F.lit(1))],
-                          dedup=["kind_order", "id"], rows_per_chunk=rows_per_chunk)
+                          dedup=True, rows_per_chunk=rows_per_chunk)
     return numbered.select(
         "device_id", "seq_no",
         F.when(F.col("kind_order") == 0, F.lit("switch")).otherwise(F.lit("reading")).alias("kind"),

@@ -27,8 +27,13 @@ ARRIVAL_ORDER = ["src_offset"]
 
 
 def _scan_arrivals(readings: DataFrame, scans: list[Scan], chunk: int) -> DataFrame:
-    return keyed_scan(arrivals(readings), ARRIVAL_KEYS, ARRIVAL_ORDER, scans,
-                      chunk_size=chunk)
+    """Arrivals (rows with an event time) scanned per partition in offset order.
+
+    Exact re-reads are identical rows; they are dropped inside the scan's
+    own shuffle, since copies share partition and offset and so the chunk.
+    """
+    rows = readings.where(F.col("event_time").isNotNull())
+    return keyed_scan(rows, ARRIVAL_KEYS, ARRIVAL_ORDER, scans, chunk_size=chunk, dedup=True)
 
 
 def bounded_audit(readings: DataFrame, delay_ms: int = 20_000,
@@ -81,9 +86,8 @@ def time_lag_audit(readings: DataFrame, lag_ms: int = 5_000) -> DataFrame:
 def late_rate(readings: DataFrame, delay_ms: int = 20_000,
               chunk: int = OFFSETS_PER_CHUNK) -> DataFrame:
     """Share of late arrivals per source partition and UTC arrival hour."""
-    audited = keyed_scan(arrivals(readings), ARRIVAL_KEYS, ARRIVAL_ORDER,
-                         [Scan("_m", "max", F.col("event_time"), inclusive=False)],
-                         chunk_size=chunk)
+    audited = _scan_arrivals(readings, [Scan("_m", "max", F.col("event_time"), inclusive=False)],
+                             chunk)
     late = F.coalesce(F.col("event_time") < F.col("_m") - F.lit(delay_ms), F.lit(False))
     return (audited.groupBy("src_partition", utc_hour_of_ts("arrival_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(late, 1)).alias("n_late"))
@@ -102,9 +106,8 @@ def late_window_side_output(readings: DataFrame, size_ms: int = MS_PER_HOUR,
     the on-time readings, and the late arrivals with their window end and
     watermark.
     """
-    audited = keyed_scan(arrivals(readings), ARRIVAL_KEYS, ARRIVAL_ORDER,
-                         [Scan("watermark", "max", F.col("event_time"), inclusive=False)],
-                         chunk_size=chunk)
+    audited = _scan_arrivals(readings, [Scan("watermark", "max", F.col("event_time"),
+                                             inclusive=False)], chunk)
     routed = (audited.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
               .withColumn("_we", floor_ms(F.col("event_time"), size_ms) + F.lit(size_ms))
               .withColumn("_late", F.coalesce(F.col("_we") <= F.col("watermark"), F.lit(False))))

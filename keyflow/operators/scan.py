@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.clean import identical_rows_once
+
 # A chunk of this many rows sorts comfortably inside one task.
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 # Upper bound on the number of split keys; the list is broadcast to every task.
@@ -188,16 +190,16 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
                chunk_size: int | None = None,
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-               dedup: Sequence[str] | None = None,
+               dedup: bool = False,
                chunking: Chunking | None = None, keep_chunk: bool = False,
                reverse_chunks: bool = False) -> DataFrame:
     """Add one column per ``Scan``, computed over each key's rows in ``order``.
 
     ``order`` must be ascending and total (ties broken by an id), and its
     first column must grow with ``chunk_on`` (by default the first order
-    column).  ``dedup`` names columns that identify copies of a row; copies
-    must share the key and ``chunk_on`` value, and are dropped inside the
-    same shuffle that partitions the scan.
+    column).  With ``dedup``, rows identical to another row are dropped
+    inside the same shuffle that partitions the scan (copies share the key
+    and ``chunk_on`` value, so they meet in one partition).
 
     To chain scans over the same rows, pass the ``Chunking`` from
     ``plan_chunks`` to each and ``keep_chunk=True`` to all but the last; a
@@ -218,7 +220,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
         if chunking.hot is None:
             part = df
             if dedup:
-                part = part.repartition(*keys).dropDuplicates(keys + list(dedup))
+                part = identical_rows_once(part.repartition(*keys))
             w = Window.partitionBy(*keys).orderBy(*order_cols)
             return part.select("*", *[_local(s, w).alias(s.name) for s in scans])
         chunked = df if has_chunk else (
@@ -230,7 +232,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     part_keys = keys + ["_chunk"]
     part = chunked
     if dedup:
-        part = part.repartition(*part_keys).dropDuplicates(part_keys + list(dedup))
+        part = identical_rows_once(part.repartition(*part_keys))
 
     w = Window.partitionBy(*part_keys).orderBy(*order_cols)
     local = part.select("*", F.row_number().over(w).alias("_rn"),

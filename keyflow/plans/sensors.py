@@ -141,7 +141,7 @@ def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     base = complete_readings(_readings(spark, base_dir)).select(
         "reading_id", "device_id", "temp", "event_time")
     return windows.session_stats(base, ["device_id"], "event_time", MS_PER_HOUR, ["reading_id"],
-                                 ms_to_ts, dedup=["reading_id"])
+                                 ms_to_ts, dedup=True)
 
 
 WINDOW_SESSION_SQL = f"""
@@ -164,7 +164,7 @@ def window_session_proctime(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.unix_micros("arrival_ts").alias("at_us"))
     return windows.session_stats(base, ["device_id"], "at_us", MS_PER_HOUR * 1000,
                                  ["src_partition", "src_offset"], F.timestamp_micros,
-                                 dedup=["src_partition", "src_offset"])
+                                 dedup=True)
 
 
 WINDOW_SESSION_PROCTIME_SQL = f"""
