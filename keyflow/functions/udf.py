@@ -14,6 +14,7 @@ from typing import Any, Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class RichMap:
@@ -162,3 +163,73 @@ def keyed_process(df: DataFrame, key: str, time_col: str, order: list[str], proc
         return pd.DataFrame.from_records(out, columns=[c.split()[0] for c in schema.split(",")])
 
     return df.groupBy(key).applyInPandas(run, schema)
+
+
+class Accumulator:
+    """A mergeable custom aggregate: ``create``, ``add`` (a batch of values), ``merge``, ``result``.
+
+    States must be picklable.  ``aggregate_with`` builds partial states per
+    partition and key before the shuffle and merges them after it, so a hot
+    key contributes one small state per partition rather than all its rows.
+    """
+
+    def create(self):
+        raise NotImplementedError
+
+    def add(self, state, values: pd.Series):
+        raise NotImplementedError
+
+    def merge(self, a, b):
+        raise NotImplementedError
+
+    def result(self, state):
+        raise NotImplementedError
+
+
+def aggregate_with(df: DataFrame, keys: list[str], value: str, acc: Accumulator,
+                   result_type: str = "double") -> DataFrame:
+    """Aggregate ``value`` per key with a custom ``Accumulator``: ``keys, result``."""
+    import pickle
+
+    key_types = dict(df.dtypes)
+    partial_schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + ", _state binary"
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for pdf in batches:
+            for k, g in pdf.groupby(keys, dropna=False, sort=False):
+                k = k if isinstance(k, tuple) else (k,)
+                states[k] = acc.add(states.get(k, acc.create()), g[value])
+        rows = [(*k, pickle.dumps(s)) for k, s in states.items()]
+        yield pd.DataFrame.from_records(rows, columns=[*keys, "_state"])
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        state = acc.create()
+        for blob in pdf["_state"]:
+            state = acc.merge(state, pickle.loads(blob))
+        out = {k: [pdf[k].iloc[0]] for k in keys}
+        out["result"] = [acc.result(state)]
+        return pd.DataFrame(out)
+
+    staged = df.select(*keys, value).mapInPandas(partials, partial_schema)
+    schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + f", result {result_type}"
+    return staged.groupBy(*keys).applyInPandas(finish, schema)
+
+
+def window_process(df: DataFrame, keys: list[str], ts: str, size: str,
+                   fn: Callable[[tuple, Any, Any, pd.DataFrame], pd.DataFrame], schema: str
+                   ) -> DataFrame:
+    """Run ``fn(key, window_start, window_end, rows)`` on all rows of each key and window.
+
+    ``rows`` is the window's whole content as a pandas frame, so a window
+    must fit in a task's memory; prefer built-in aggregates when they can
+    say the same thing.
+    """
+    staged = df.withColumn("_w", F.window(ts, size)).select(
+        "*", F.col("_w.start").alias("_ws"), F.col("_w.end").alias("_we")).drop("_w")
+
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        *k, ws, we = key
+        return fn(tuple(k), ws, we, pdf.drop(columns=["_ws", "_we"]))
+
+    return staged.groupBy(*keys, "_ws", "_we").applyInPandas(run, schema)
