@@ -270,3 +270,41 @@ def sustained_rise(readings: DataFrame, hold_ms: int = 1000,
     side = (flagged.drop("_chunk").where(~F.col("rising"))
             .select("reading_id", "device_id", ms_to_ts("event_time").alias("event_time"), "temp"))
     return alerts, side
+
+
+def rule_intervals(updates: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per device, the time each rule was in force: ``[valid_from, valid_until)``.
+
+    A rule starts at its update and ends at the device's next update (a
+    change or a deletion by 0); ``valid_until`` is null for a rule still in
+    force.  Deletions start no rule.  The next update comes from a reversed
+    keyed scan, so a device with many updates is split like any hot key.
+    """
+    u = threshold_rules(updates).select("device_id", "update_id", "threshold", "event_time")
+    rev = u.withColumn("_neg_t", -F.col("event_time")).withColumn("_neg_id", -F.col("update_id"))
+    nxt = keyed_scan(rev, ["device_id"], ["_neg_t", "_neg_id"],
+                     [Scan("next_time", "lag", F.col("event_time"))], rows_per_chunk=rows_per_chunk)
+    return nxt.where(F.col("threshold") != 0).select(
+        "device_id", "update_id", "threshold", ms_to_ts("event_time").alias("valid_from"),
+        ms_to_ts("next_time").alias("valid_until"))
+
+
+def gate_open_share(gate_switches: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+                    ) -> DataFrame:
+    """Per device and UTC day, how long its gate was open and the share of the day.
+
+    Merged open intervals are cut at day boundaries (an interval lasts at
+    most a few hours, so it touches one or two days).
+    """
+    day = 86_400_000
+    s = (switches(gate_switches, need_duration=True).where(F.col("duration_ms") > 0)
+         .select("device_id", "switch_id", F.col("event_time").alias("start"),
+                 (F.col("event_time") + F.col("duration_ms")).alias("end")))
+    merged = merge_intervals(s, ["device_id"], "start", "end", "switch_id", rows_per_chunk)
+    days = merged.withColumn("_d", F.explode(F.sequence(
+        F.floor(F.col("open_from") / day), F.floor((F.col("open_until") - 1) / day))))
+    overlap = (F.least(F.col("open_until"), (F.col("_d") + 1) * day)
+               - F.greatest(F.col("open_from"), F.col("_d") * day))
+    return (days.groupBy("device_id", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
+            .agg(F.sum(overlap).cast("long").alias("open_ms"))
+            .withColumn("open_share", F.col("open_ms") / F.lit(float(day))))

@@ -699,3 +699,41 @@ WITH r AS (SELECT reading_id, any_value(device_id) AS device_id FROM readings
            WHERE device_id IS NOT NULL GROUP BY reading_id)
 SELECT r.reading_id, r.device_id, d.site FROM r LEFT JOIN devices d ON d.device_id = r.device_id
 """
+
+
+def rule_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device, the interval during which each threshold rule was in force."""
+    return alerts.rule_intervals(read_table(spark, base_dir, "threshold_updates"))
+
+
+RULE_INTERVALS_SQL = """
+WITH u AS (SELECT DISTINCT update_id, device_id, threshold, event_time FROM threshold_updates
+           WHERE device_id IS NOT NULL AND threshold IS NOT NULL AND event_time IS NOT NULL),
+n AS (SELECT *, lead(event_time) OVER (PARTITION BY device_id ORDER BY event_time, update_id) AS nt
+      FROM u)
+SELECT device_id, update_id, threshold, make_timestamp(event_time * 1000) AS valid_from,
+       make_timestamp(nt * 1000) AS valid_until
+FROM n WHERE threshold <> 0
+"""
+
+
+def gate_open_share_per_device_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and UTC day, the time its gate stood open and the share of the day."""
+    return alerts.gate_open_share(read_table(spark, base_dir, "gate_switches"))
+
+
+GATE_OPEN_SHARE_PER_DEVICE_DAY_SQL = f"""
+WITH {SWITCHES_CTE},
+i AS (SELECT device_id, switch_id, event_time AS st, event_time + duration_ms AS en FROM s
+      WHERE duration_ms > 0),
+m AS (SELECT *, max(en) OVER (PARTITION BY device_id ORDER BY st, switch_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM i),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR st > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY device_id ORDER BY st, switch_id) AS grp FROM m),
+mi AS (SELECT device_id, min(st) AS a, max(en) AS b FROM g GROUP BY device_id, grp),
+d AS (SELECT device_id, a, b, unnest(range(a // 86400000, (b - 1) // 86400000 + 1)) AS dn FROM mi)
+SELECT device_id, CAST(make_timestamp(dn * 86400000 * 1000) AS DATE) AS day,
+       sum(least(b, (dn + 1) * 86400000) - greatest(a, dn * 86400000))::BIGINT AS open_ms,
+       sum(least(b, (dn + 1) * 86400000) - greatest(a, dn * 86400000)) / 86400000.0 AS open_share
+FROM d GROUP BY 1, 2
+"""

@@ -126,6 +126,10 @@ def test_split_scan_for_rules_and_gate(spark, sf001):
             == sorted(alerts.connect_keyed(readings, sw, rows_per_chunk=30).collect()))
     assert (sorted(alerts.gate_open_intervals(sw).collect())
             == sorted(alerts.gate_open_intervals(sw, rows_per_chunk=3).collect()))
+    assert (sorted(alerts.rule_intervals(updates).collect())
+            == sorted(alerts.rule_intervals(updates, rows_per_chunk=3).collect()))
+    assert (sorted(alerts.gate_open_share(sw).collect())
+            == sorted(alerts.gate_open_share(sw, rows_per_chunk=3).collect()))
 
 
 def test_offset_chunks_equal_one_chunk(spark, sf001):

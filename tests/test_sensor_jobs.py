@@ -40,6 +40,9 @@ JOBS = [
     ("window_join_switches", sensors.window_join_switches, sensors.WINDOW_JOIN_SWITCHES_SQL),
     ("device_lookup_enrichment", sensors.device_lookup_enrichment,
      sensors.DEVICE_LOOKUP_ENRICHMENT_SQL),
+    ("rule_intervals", sensors.rule_intervals, sensors.RULE_INTERVALS_SQL),
+    ("gate_open_share_per_device_day", sensors.gate_open_share_per_device_day,
+     sensors.GATE_OPEN_SHARE_PER_DEVICE_DAY_SQL),
 ]
 
 
