@@ -106,8 +106,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one feed table: new files become new micro-batches."""
+                      max_files_per_trigger: int | None = 64) -> DataFrame:
+    """Streaming read of one feed table: new files become new micro-batches.
+
+    At most ``max_files_per_trigger`` files go into one micro-batch, which
+    bounds what a batch (and a key's state update within it) holds.
+    """
     # A file stream watches a folder; the glob keeps it to this table's files.
     reader = (spark.readStream.schema(SCHEMAS[name]).format("parquet")
               .option("pathGlobFilter", f"{name}.parquet"))

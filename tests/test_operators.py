@@ -160,3 +160,15 @@ def test_scan_ops_against_python(spark):
                          min(before) if before else None, sum(seen) if seen else None, len(seen),
                          before[-1] if before else None))
         assert got == want, size
+
+
+def test_merge_keyed_is_idempotent(spark):
+    from keyflow.sinks.tables import merge_keyed
+    table = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], "k string, v double, ver long")
+    changes = spark.createDataFrame([("a", 5.0, 3), ("c", 7.0, 2), ("b", 0.5, 0)],
+                                    "k string, v double, ver long")
+    once = merge_keyed(table, changes, ["k"], ["ver"])
+    twice = merge_keyed(once, changes, ["k"], ["ver"])
+    want = [("a", 5.0, 3), ("b", 2.0, 1), ("c", 7.0, 2)]
+    assert sorted(tuple(r) for r in once.collect()) == want
+    assert sorted(tuple(r) for r in twice.collect()) == want
