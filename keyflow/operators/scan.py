@@ -38,6 +38,10 @@ from keyflow.operators.clean import identical_rows_once
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 # Upper bound on the number of split keys; the list is broadcast to every task.
 DEFAULT_MAX_HOT_KEYS = 100_000
+# Chunks are cut by time span, assuming rows spread evenly over it; cutting
+# this many times finer keeps chunks small when a key's rows come in bursts,
+# at the cost of more (tiny) summary rows.
+OVERSPLIT = 8
 
 _OPS = ("lag", "max", "min", "sum", "count", "last", "concat")
 
@@ -137,7 +141,8 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame | None:
     """Keys with more than ``rows_per_chunk`` rows and the chunk length for each.
 
-    The count is exact (a partial aggregate over the key and chunk columns),
+    A hot key's span of ``chunk_on`` values is cut into ``OVERSPLIT`` times
+    as many equal lengths as its row count needs.  The count is exact (a partial aggregate over the key and chunk columns),
     and at most ``max_hot_keys`` of the heaviest keys are returned, so the
     result is small enough to broadcast.  Keys left out are still processed
     correctly, only without splitting.  Returns ``None`` when no key is hot.
@@ -158,7 +163,7 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
     out = []
     for r in rows:
         span = int(r["_hi"]) - int(r["_lo"]) + 1
-        n_chunks = -(-int(r["_n"]) // rows_per_chunk)
+        n_chunks = -(-int(r["_n"]) // rows_per_chunk) * OVERSPLIT
         out.append(tuple(r[k] for k in keys) + (max(1, -(-span // n_chunks)),))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
                           + [T.StructField("_chunk_len", T.LongType())])
