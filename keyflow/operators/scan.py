@@ -142,9 +142,10 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
     """Keys with more than ``rows_per_chunk`` rows and the chunk length for each.
 
     A hot key's span of ``chunk_on`` values is cut into ``OVERSPLIT`` times
-    as many equal lengths as its row count needs.  The count is exact (a partial aggregate over the key and chunk columns),
-    and at most ``max_hot_keys`` of the heaviest keys are returned, so the
-    result is small enough to broadcast.  Keys left out are still processed
+    as many equal lengths as its row count needs.  The count is exact (a
+    partial aggregate over the key and chunk columns), and at most
+    ``max_hot_keys`` of the heaviest keys are returned, so the result is
+    small enough to broadcast.  Keys left out are still processed
     correctly, only without splitting.  Returns ``None`` when no key is hot.
     """
     spark = df.sparkSession
