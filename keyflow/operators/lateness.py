@@ -13,7 +13,7 @@ into fixed offset chunks and the maximum is carried across chunks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import MS_PER_HOUR, floor_ms, ms_to_ts, utc_hour_of_ts
@@ -123,3 +123,22 @@ def late_window_side_output(readings: DataFrame, size_ms: int = MS_PER_HOUR,
                        ms_to_ts("_we").alias("window_end"), "n", "min_temp", "max_temp",
                        "avg_temp"))
     return on_time, late
+
+
+def copy_audit(readings: DataFrame) -> DataFrame:
+    """Delivery copies per source partition and UTC arrival hour.
+
+    ``n_rows`` counts delivered rows; ``n_reread`` the exact copies beyond
+    the first of each ``(src_partition, src_offset)``; ``n_resent`` the
+    arrivals of a reading whose id had already arrived at an earlier
+    position.  Ranking runs per ``reading_id``, whose groups are a handful of
+    rows however skewed devices are.
+    """
+    per_pos = (readings.groupBy("src_partition", "src_offset", "reading_id", "arrival_ts")
+               .agg(F.count(F.lit(1)).alias("_copies")))
+    w = Window.partitionBy("reading_id").orderBy("arrival_ts", "src_partition", "src_offset")
+    ranked = per_pos.withColumn("_k", F.when(F.col("reading_id").isNotNull(), F.row_number().over(w)))
+    return (ranked.groupBy("src_partition", utc_hour_of_ts("arrival_ts").alias("hour_start"))
+            .agg(F.sum("_copies").cast("long").alias("n_rows"),
+                 F.sum(F.col("_copies") - 1).cast("long").alias("n_reread"),
+                 F.count(F.when(F.col("_k") > 1, 1)).alias("n_resent")))

@@ -107,3 +107,20 @@ SELECT src_partition, src_offset, reading_id, device_id, make_timestamp(event_ti
        make_timestamp(we * 1000) AS window_end, mx AS watermark
 FROM w WHERE device_id IS NOT NULL AND temp IS NOT NULL AND we <= mx
 """
+
+
+def feed_copy_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source partition and arrival hour: rows delivered, re-read copies and resent readings."""
+    return lateness.copy_audit(read_table(spark, base_dir, "readings"))
+
+
+FEED_COPY_AUDIT_SQL = """
+WITH p AS (SELECT src_partition, src_offset, reading_id, arrival_ts, count(*) AS c FROM readings
+           GROUP BY ALL),
+k AS (SELECT *, CASE WHEN reading_id IS NOT NULL THEN row_number() OVER (
+         PARTITION BY reading_id ORDER BY arrival_ts, src_partition, src_offset) END AS rk FROM p)
+SELECT src_partition,
+       make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % 3600000000) AS hour_start,
+       sum(c)::BIGINT AS n_rows, sum(c - 1)::BIGINT AS n_reread, count(*) FILTER (WHERE rk > 1) AS n_resent
+FROM k GROUP BY 1, 2
+"""
