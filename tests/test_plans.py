@@ -24,7 +24,8 @@ JOBS = {name: getattr(mod, name) for mod, names in [
                "interval_join_switches", "window_join_switches", "device_lookup_enrichment",
                "rule_intervals", "gate_open_share_per_device_day"]),
     (lateness, ["watermark_bounded_audit", "watermark_ascending_audit", "watermark_punctuated_audit",
-                "watermark_time_lag_audit", "late_rate_per_partition_hour", "late_readings_side_output"]),
+                "watermark_time_lag_audit", "late_rate_per_partition_hour", "late_readings_side_output",
+                "feed_copy_audit"]),
     (tournament, ["parse_match_log", "resolve_players", "tournament_leaderboard", "leaderboard_update",
                   "team_combinations", "unplayed_teams", "next_fixture"]),
     (text, ["socket_word_count", "top_words_per_day", "approx_heavy_hitter_words",

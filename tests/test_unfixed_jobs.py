@@ -95,3 +95,30 @@ def test_iterate_until_counts_steps(spark):
 
     out = iterate_until(df, step, lambda d: F.col("value") <= 0, max_iterations=20, checkpoint_every=3)
     assert sorted(tuple(r) for r in out.collect()) == [(-1, 1), (0, 1), (0, 10)]
+
+
+def test_sustained_rise_against_row_by_row_model(spark, sf001):
+    rows = duck(sf001).execute(
+        "SELECT any_value(device_id), any_value(event_time), reading_id, any_value(temp) FROM readings "
+        "WHERE device_id IS NOT NULL AND temp IS NOT NULL AND event_time IS NOT NULL "
+        "GROUP BY reading_id ORDER BY 1, 2, 3").fetchall()
+    want, by_dev = [], {}
+    for d, e, _, t in rows:
+        by_dev.setdefault(d, []).append((e, t))
+    for d, seq in by_dev.items():
+        pending, prev = None, None
+        for e, t in seq:
+            if pending is not None and pending <= e:
+                want.append((d, pending))
+                pending = None
+            if prev is not None and t > prev:
+                if pending is None:
+                    pending = e + 1000
+            else:
+                pending = None
+            prev = t
+        if pending is not None:
+            want.append((d, pending))
+    got = sorted((r.device_id, int(round(r.alert_time.timestamp() * 1000)))
+                 for r in sensors.sustained_rise_alerts(spark, sf001).collect())
+    assert got == sorted(want) and got
