@@ -121,3 +121,45 @@ def run_rule(stream: DataFrame, proc: KeyedProcessor, watermark: str = "0 second
     """Run a rule processor per device over a tagged stream (readings and control rows)."""
     return keyed_process_stream(stream, "device_id", "event_time", ORDER, proc, ALERT_SCHEMA,
                                 watermark)
+
+
+class LateWindowRouter(KeyedProcessor):
+    """Per source partition, route arrivals whose window closed before they came.
+
+    State is the largest event time seen in the partition (the watermark)
+    and the last offset taken: a partition's offsets arrive in increasing
+    order, so a row at an offset already passed is a re-read copy and is
+    skipped.  An arrival is late when its ``size_ms`` window ends at or
+    before the watermark.
+    Emits ``(src_partition, src_offset, reading_id, device_id, event_time,
+    window_end, watermark, is_late)`` for arrivals with device and temperature.  Run it with the partition as the key and
+    ``src_offset`` as the order.
+    """
+
+    def __init__(self, size_ms: int = 3_600_000):
+        self.size_ms = size_ms
+
+    def on_row(self, key, row, state, timers):
+        if row.src_offset <= state.get("offset", -1):
+            return []
+        state["offset"] = int(row.src_offset)
+        wm = state.get("max")
+        end = row.event_time - row.event_time % self.size_ms + self.size_ms
+        late = wm is not None and end <= wm
+        state["max"] = row.event_time if wm is None else max(wm, row.event_time)
+        if row.device_id is None or row.temp is None or math.isnan(row.temp):
+            return []
+        return [(key, int(row.src_offset), int(row.reading_id), row.device_id, int(row.event_time),
+                 int(end), None if wm is None else int(wm), bool(late))]
+
+
+ROUTED_SCHEMA = ("src_offset long, reading_id long, device_id string, event_time long, window_end long, "
+                 "watermark long, is_late boolean")
+
+
+def route_late_arrivals(readings: DataFrame, size_ms: int = 3_600_000) -> DataFrame:
+    """Stream form of the late-window side output; filter ``is_late`` for the side output."""
+    arrivals = (readings.where(F.col("event_time").isNotNull())
+                .select("src_partition", "src_offset", "reading_id", "device_id", "temp", "event_time"))
+    return keyed_process_stream(arrivals, "src_partition", "event_time", ["src_offset"],
+                                LateWindowRouter(size_ms), "src_partition int, " + ROUTED_SCHEMA)
