@@ -22,13 +22,27 @@ class LineConnection(Protocol):
     def abort(self) -> None: ...
 
 
+def _filesystem(folder: str):
+    """The pyarrow filesystem and path for a folder given as a path or a URI."""
+    from pyarrow import fs
+    if folder.startswith("file:"):
+        folder = "file://" + "/" + folder[len("file:"):].lstrip("/")
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), os.path.abspath(folder)
+
+
 class FolderLines:
     """Factory of per-task files ``part-<partition>-<epoch>.txt`` in ``folder``.
 
-    Each attempt writes to its own hidden temporary file and renames it onto
-    the partition's name when done, so readers never see half-written files
-    and a retried or speculative attempt replaces, rather than repeats, the
-    partition's lines.  ``folder`` must be shared by the executors.
+    ``folder`` is a path or a URI that every executor can reach (a shared
+    mount, ``s3://``, ``hdfs://`` ...); files are written through pyarrow's
+    filesystem layer.  Each attempt writes to its own hidden temporary file
+    and moves it onto the partition's name when done, so readers never see
+    half-written files and a retried or speculative attempt replaces, rather
+    than repeats, the partition's lines.  A task that fails upstream of the
+    Python writer may still leave its partition's file; the retry that
+    follows replaces it.
     """
 
     def __init__(self, folder: str):
@@ -40,22 +54,23 @@ class FolderLines:
 
 class _FileConnection:
     def __init__(self, folder: str, partition_id: int, epoch_id: int):
-        os.makedirs(folder, exist_ok=True)
+        self.fs, base = _filesystem(folder)
+        self.fs.create_dir(base, recursive=True)
         name = f"part-{partition_id:05d}-{epoch_id}.txt"
-        self.final = os.path.join(folder, name)
-        self.tmp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
-        self.fh = open(self.tmp, "w", encoding="utf-8")
+        self.final = f"{base}/{name}"
+        self.tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+        self.out = self.fs.open_output_stream(self.tmp)
 
     def write(self, line: str) -> None:
-        self.fh.write(line + "\n")
+        self.out.write((line + "\n").encode("utf-8"))
 
     def close(self) -> None:
-        self.fh.close()
-        os.replace(self.tmp, self.final)
+        self.out.close()
+        self.fs.move(self.tmp, self.final)
 
     def abort(self) -> None:
-        self.fh.close()
-        os.remove(self.tmp)
+        self.out.close()
+        self.fs.delete_file(self.tmp)
 
 
 class SocketLines:
