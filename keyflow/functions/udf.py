@@ -63,44 +63,50 @@ def async_map(df: DataFrame, call: Callable[[Any], Any], in_col: str, key_col: s
     schema = f"{key_col} {key_type}, {out_col} {out_type}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with cf.ThreadPoolExecutor(max_workers=max_in_flight) as pool:
+        pool = cf.ThreadPoolExecutor(max_workers=max_in_flight)
+        try:
             for pdf in batches:
-                keys, outs = [], []
-                pending: dict[cf.Future, tuple[Any, Any, float]] = {}
-                items = iter(zip(pdf[key_col].tolist(), pdf[in_col].tolist()))
-
-                def submit_next() -> bool:
-                    try:
-                        k, v = next(items)
-                    except StopIteration:
-                        return False
-                    pending[pool.submit(call, v)] = (k, v, time.monotonic())
-                    return True
-
-                for _ in range(max_in_flight):
-                    if not submit_next():
-                        break
-                while pending:
-                    oldest = min(t for _, _, t in pending.values())
-                    wait_for = max(0.0, timeout_s - (time.monotonic() - oldest))
-                    done, _ = cf.wait(list(pending), timeout=wait_for, return_when=cf.FIRST_COMPLETED)
-                    if not done:
-                        expired = [f for f, (_, _, t) in pending.items()
-                                   if time.monotonic() - t >= timeout_s]
-                        for f in expired:
-                            k, v, _ = pending.pop(f)
-                            if fallback is None:
-                                raise TimeoutError(f"call for {k!r} took more than {timeout_s} s")
-                            keys.append(k)
-                            outs.append(fallback(v))
-                            submit_next()
-                        continue
-                    for f in done:
-                        k, _, _ = pending.pop(f)
-                        keys.append(k)
-                        outs.append(f.result())
-                        submit_next()
-                yield pd.DataFrame({key_col: keys, out_col: outs})
+                yield _call_batch(pool, pdf)
+        finally:
+            # A call that timed out may still be running; do not wait for it.
+            pool.shutdown(wait=False, cancel_futures=True)
+
+    def _call_batch(pool: cf.ThreadPoolExecutor, pdf: pd.DataFrame) -> pd.DataFrame:
+        keys, outs = [], []
+        pending: dict[cf.Future, tuple[Any, Any, float]] = {}
+        items = iter(zip(pdf[key_col].tolist(), pdf[in_col].tolist()))
+
+        def submit_next() -> bool:
+            try:
+                k, v = next(items)
+            except StopIteration:
+                return False
+            pending[pool.submit(call, v)] = (k, v, time.monotonic())
+            return True
+
+        for _ in range(max_in_flight):
+            if not submit_next():
+                break
+        while pending:
+            oldest = min(t for _, _, t in pending.values())
+            wait_for = max(0.0, timeout_s - (time.monotonic() - oldest))
+            done, _ = cf.wait(list(pending), timeout=wait_for, return_when=cf.FIRST_COMPLETED)
+            if not done:
+                expired = [f for f, (_, _, t) in pending.items() if time.monotonic() - t >= timeout_s]
+                for f in expired:
+                    k, v, _ = pending.pop(f)
+                    if fallback is None:
+                        raise TimeoutError(f"call for {k!r} took more than {timeout_s} s")
+                    keys.append(k)
+                    outs.append(fallback(v))
+                    submit_next()
+                continue
+            for f in done:
+                k, _, _ = pending.pop(f)
+                keys.append(k)
+                outs.append(f.result())
+                submit_next()
+        return pd.DataFrame({key_col: keys, out_col: outs})
 
     return df.mapInPandas(run, schema)
 

@@ -172,3 +172,13 @@ def test_merge_keyed_is_idempotent(spark):
     want = [("a", 5.0, 3), ("b", 2.0, 1), ("c", 7.0, 2)]
     assert sorted(tuple(r) for r in once.collect()) == want
     assert sorted(tuple(r) for r in twice.collect()) == want
+
+
+def test_window_evict_keep_last(spark):
+    rows = [("d", i * 1000, float(i)) for i in range(5)] + [("d", 20_000, 9.0)]
+    df = spark.createDataFrame([(k, t, v, i) for i, (k, t, v) in enumerate(rows)],
+                               "device_id string, event_time long, temp double, reading_id long")
+    out = windows.window_evict(df, ["device_id"], "event_time", "reading_id", 10_000, keep_last=2)
+    got = sorted((int(r.window_start.timestamp() * 1000), r.n, r.min_temp, r.max_temp, r.n_evicted)
+                 for r in out.collect())
+    assert got == [(0, 2, 3.0, 4.0, 3), (20_000, 1, 9.0, 9.0, 0)]
