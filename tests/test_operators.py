@@ -13,7 +13,7 @@ T0 = 1_700_000_000_000  # an arbitrary epoch-ms origin for hand-built rows
 
 
 def readings_df(spark, rows, device="d"):
-    """rows: (offset_ms, temp) pairs; reading ids follow list order."""
+    """Made-up readings: (offset_ms, temp) pairs; reading ids follow list order."""
     data = [(i + 1, device, float(t) if t is not None else None, T0 + ms, None, 0, i)
             for i, (ms, t) in enumerate(rows)]
     return spark.createDataFrame(data, READINGS)

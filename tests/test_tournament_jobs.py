@@ -30,6 +30,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name, job, sql):
 
 
 def _example(spark):
+    # A made-up six-player roster and one made-up result log.
     roster = spark.createDataFrame(
         [(1, i, p) for i, p in enumerate(["SHD", "BYM", "YJB", "YZY", "SJF", "DL"])],
         "tournament_id long, pos int, player string")
