@@ -182,3 +182,20 @@ def test_window_evict_keep_last(spark):
     got = sorted((int(r.window_start.timestamp() * 1000), r.n, r.min_temp, r.max_temp, r.n_evicted)
                  for r in out.collect())
     assert got == [(0, 2, 3.0, 4.0, 3), (20_000, 1, 9.0, 9.0, 0)]
+
+
+def test_buckets_floor_before_the_epoch(spark):
+    from keyflow.functions.time import floor_ms
+    df = spark.createDataFrame([("d", -1, 1.0), ("d", -30_000, 2.0), ("d", 0, 3.0)],
+                               "device_id string, event_time long, temp double")
+    out = windows.bucket_stats(df, ["device_id"], "event_time", lambda t: floor_ms(t, 30_000), 30_000)
+    got = sorted((int(r.bucket_start.timestamp() * 1000), r.n) for r in out.collect())
+    assert got == [(-30_000, 2), (0, 1)]
+
+
+def test_command_line_lists_and_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from keyflow.__main__ import main
+    assert main(["--list"]) == 0
+    assert "jump_alerts" in capsys.readouterr().out
+    assert main(["jump_alerts", sf0001, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
