@@ -143,32 +143,47 @@ def keyed_process(df: DataFrame, key: str, time_col: str, order: list[str], proc
     """Run a ``KeyedProcessor`` over each key's rows in ``order`` (batch form).
 
     A timer due at ``T`` fires before any row with ``time_col >= T``; timers
-    still pending at the end of input fire then, in time order.  Each key's
-    rows are processed in one task (``applyInPandas``); keys are spread over
-    tasks by hash.
+    still pending after a key's last row fire then, in time order.
+
+    Rows are hash-partitioned by key and sorted within each partition by key
+    and ``order``; each partition then streams through the processor in
+    Arrow batches, with the key's state carried from batch to batch and
+    reset when the key changes.  Memory per task is one batch plus one
+    key's state, however many rows a key has.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        k = pdf[key].iloc[0]
-        state: dict = {}
-        timers = Timers()
-        out: list[tuple] = []
-
-        def fire_until(limit):
+    columns = [c.strip().split()[0] for c in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, timers = None, {}, Timers()
+        started = False
+
+        def fire_until(limit, out):
             while timers.due:
                 t = min(timers.due)
                 if limit is not None and t > limit:
                     return
                 timers.due.discard(t)
-                out.extend(proc.on_timer(k, t, state, timers))
-
-        for row in pdf.itertuples(index=False):
-            fire_until(getattr(row, time_col))
-            out.extend(proc.on_row(k, row, state, timers))
-        fire_until(None)
-        return pd.DataFrame.from_records(out, columns=[c.split()[0] for c in schema.split(",")])
+                out.extend(proc.on_timer(current, t, state, timers))
 
-    return df.groupBy(key).applyInPandas(run, schema)
+        for pdf in batches:
+            out: list[tuple] = []
+            for row in pdf.itertuples(index=False):
+                k = getattr(row, key)
+                k = None if k is None or (isinstance(k, float) and pd.isna(k)) else k
+                if not started or k != current:
+                    if started:
+                        fire_until(None, out)
+                    current, state, timers, started = k, {}, Timers(), True
+                fire_until(getattr(row, time_col), out)
+                out.extend(proc.on_row(current, row, state, timers))
+            yield pd.DataFrame.from_records(out, columns=columns)
+        if started:
+            out = []
+            fire_until(None, out)
+            yield pd.DataFrame.from_records(out, columns=columns)
+
+    ordered = df.repartition(key).sortWithinPartitions(key, *order)
+    return ordered.mapInPandas(run, schema)
 
 
 class Accumulator:

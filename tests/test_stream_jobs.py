@@ -166,3 +166,15 @@ def test_upsert_replay_and_rerun_leave_same_table(spark, sf0001):
     fn(batch, 1)
     assert_same(ingest.read_latest_generation(spark, f"{run}/T", 1),
                 streams.LATEST_TEMPERATURE_UPSERT_SQL, sf0001)
+
+
+def test_keyed_process_carries_state_across_small_batches(spark, sf0001):
+    whole = sorted(map(tuple, streams.keyed_process_timers(spark, sf0001).collect()))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5")
+    try:
+        small = sorted(map(tuple, streams.keyed_process_timers(spark, sf0001).collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert small == whole and whole
