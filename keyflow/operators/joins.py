@@ -50,9 +50,9 @@ def window_join(readings: DataFrame, switches: DataFrame, size_ms: int) -> DataF
 
 
 def lookup(df: DataFrame, table: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Left-join lookup columns from a reference table; unknown keys give nulls.
+    """Left-join lookup columns from a lookup table; unknown keys give nulls.
 
-    The reference table is projected to the key and the wanted columns
+    The lookup table is projected to the key and the wanted columns
     before the join.  Spark broadcasts it when its measured size is under
     ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks at
     run time) and otherwise sort-merge joins, where skewed keys are split.
@@ -62,5 +62,5 @@ def lookup(df: DataFrame, table: DataFrame, key: str, columns: list[str]) -> Dat
 
 def read_jdbc_table(spark, url: str, table: str, properties: dict[str, str] | None = None
                     ) -> DataFrame:
-    """A reference table read from a relational database (``spark.read.jdbc``)."""
+    """A lookup table read from a relational database (``spark.read.jdbc``)."""
     return spark.read.jdbc(url, table, properties=properties or {})
