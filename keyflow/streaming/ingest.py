@@ -173,8 +173,14 @@ def upsert_latest_temperature(stream: DataFrame, table_dir: str, checkpoint: str
     return _start(stream, _upsert_batch(table_dir), checkpoint, available_now)
 
 
-def read_latest_generation(spark: SparkSession, table_dir: str, last_batch: int) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/g={last_batch}").select("sensor", "temp")
+def read_latest_generation(spark: SparkSession, table_dir: str, last_batch: int | None = None
+                           ) -> DataFrame:
+    """The table as of ``last_batch``, or as of the newest generation written."""
+    if last_batch is not None:
+        return spark.read.parquet(f"{table_dir}/g={last_batch}").select("sensor", "temp")
+    gens = spark.read.parquet(table_dir)
+    newest = gens.agg(F.max("g")).first()[0]
+    return gens.where(F.col("g") == newest).select("sensor", "temp")
 
 
 def upsert_jdbc(batch: DataFrame, url: str, table: str, key: str, staging: str,
