@@ -178,3 +178,16 @@ def test_keyed_process_carries_state_across_small_batches(spark, sf0001):
     finally:
         spark.conf.set(key, before)
     assert small == whole and whole
+
+
+def test_upsert_stream_resumes_across_restarts(spark, sf0001):
+    files = _split_feed(spark, sf0001, 3)
+    feed = tempfile.mkdtemp(prefix="keyflow-feed-")
+    run = tempfile.mkdtemp(prefix="keyflow-run-")
+    for i in range(3):
+        src = [f for f in os.listdir(files[i]) if f.endswith(".parquet")][0]
+        os.link(os.path.join(files[i], src), os.path.join(feed, f"part-{i}.parquet"))
+        stream = spark.readStream.schema(READINGS).parquet(feed)
+        ingest.upsert_latest_temperature(stream, f"{run}/T", f"{run}/ckpt").awaitTermination()
+    assert_same(ingest.read_latest_generation(spark, f"{run}/T"), streams.LATEST_TEMPERATURE_UPSERT_SQL,
+                sf0001)
