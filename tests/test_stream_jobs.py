@@ -191,3 +191,19 @@ def test_upsert_stream_resumes_across_restarts(spark, sf0001):
         ingest.upsert_latest_temperature(stream, f"{run}/T", f"{run}/ckpt").awaitTermination()
     assert_same(ingest.read_latest_generation(spark, f"{run}/T"), streams.LATEST_TEMPERATURE_UPSERT_SQL,
                 sf0001)
+
+
+def test_topic_ingest_resumes_without_loss_or_duplicates(spark, sf0001):
+    from keyflow.sources.tables import TOPIC_RECORDS
+    recs = read_table(spark, sf0001, "topic_records").withColumn(
+        "_p", F.pmod(F.col("record_offset"), F.lit(2)))
+    feed = tempfile.mkdtemp(prefix="keyflow-feed-")
+    run = tempfile.mkdtemp(prefix="keyflow-run-")
+    for i in range(2):
+        part = tempfile.mkdtemp(prefix="keyflow-part-")
+        recs.where(F.col("_p") == i).drop("_p").coalesce(1).write.mode("overwrite").parquet(part + "/x")
+        src = [f for f in os.listdir(part + "/x") if f.endswith(".parquet")][0]
+        os.link(os.path.join(part, "x", src), os.path.join(feed, f"part-{i}.parquet"))
+        stream = spark.readStream.schema(TOPIC_RECORDS).parquet(feed)
+        ingest.ingest_topic_readings(stream, f"{run}/r", f"{run}/q", f"{run}/ckpt").awaitTermination()
+    assert_same(ingest.read_topic_readings(spark, f"{run}/r"), streams.TOPIC_READINGS_INGEST_SQL, sf0001)
