@@ -122,3 +122,25 @@ def test_sustained_rise_against_row_by_row_model(spark, sf001):
     got = sorted((r.device_id, int(round(r.alert_time.timestamp() * 1000)))
                  for r in sensors.sustained_rise_alerts(spark, sf001).collect())
     assert got == sorted(want) and got
+
+
+def test_gated_readings_lie_exactly_in_open_intervals(spark, sf001):
+    from keyflow.operators.clean import valid_readings
+    from keyflow.sources.tables import read_table
+    v = valid_readings(read_table(spark, sf001, "readings")).withColumn(
+        "ts", F.timestamp_millis("event_time"))
+    iv = sensors.gate_open_intervals(spark, sf001)
+    inside = (v.join(iv, (v["device_id"] == iv["device_id"]) & (v["ts"] >= iv["open_from"])
+                     & (v["ts"] < iv["open_until"]), "left_semi").select("reading_id"))
+    gated = sensors.gated_readings(spark, sf001).select("reading_id")
+    assert sorted(inside.collect()) == sorted(gated.collect())
+
+
+def test_late_router_splits_every_routed_arrival(spark, sf001):
+    from keyflow.operators.lateness import late_window_side_output
+    from keyflow.sources.tables import read_table
+    on_time, late = late_window_side_output(read_table(spark, sf001, "readings"))
+    routed = duck(sf001).execute(
+        "SELECT count(*) FROM (SELECT DISTINCT ON (src_partition, src_offset) * FROM readings "
+        "WHERE event_time IS NOT NULL) WHERE device_id IS NOT NULL AND temp IS NOT NULL").fetchone()[0]
+    assert on_time.agg(F.sum("n")).first()[0] + late.count() == routed
