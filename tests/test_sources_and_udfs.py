@@ -28,11 +28,15 @@ def _run_some_batches(df, out, ckpt, batches):
 
 def test_resumable_counter_has_no_gap_or_repeat_after_restart(spark):
     run = tempfile.mkdtemp(prefix="keyflow-counter-")
+    start = int(time.time() * 1000)
+    counts = []
     for _ in range(2):
-        _run_some_batches(resumable_counter_stream(spark, 50), f"{run}/out", f"{run}/ckpt", 2)
-    values = sorted(r.value for r in spark.read.parquet(f"{run}/out").collect())
-    assert len(values) >= 150
-    assert values == list(range(len(values)))
+        _run_some_batches(resumable_counter_stream(spark, start, 500), f"{run}/out", f"{run}/ckpt", 2)
+        values = sorted(r.value for r in spark.read.parquet(f"{run}/out").collect())
+        assert values == list(range(len(values)))
+        counts.append(len(values))
+        time.sleep(0.5)
+    assert 0 < counts[0] < counts[1]
 
 
 def test_rate_counter_counts_from_zero(spark):
