@@ -195,8 +195,9 @@ FROM b GROUP BY device_id, bs
 
 def window_early_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count and max of each 30 s device window at every event-time second."""
-    return windows.early_results(valid_readings(_readings(spark, base_dir)), ["device_id"],
-                                 "event_time", 30_000, 1000)
+    base = complete_readings(_readings(spark, base_dir)).select(
+        "reading_id", "device_id", "temp", "event_time")
+    return windows.early_results(base, ["device_id"], "event_time", 30_000, 1000, dedup=True)
 
 
 WINDOW_EARLY_RESULTS_SQL = f"""
