@@ -69,7 +69,7 @@ def _key(row):
 def assert_same(spark_df, sql: str, base_dir: str, rel_tol: float = 1e-9):
     """Both sides hold the same multiset of rows (floats compared with tolerance)."""
     got = spark_df.toPandas()
-    want = duck(base_dir).execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    want = duck(base_dir).sql(sql).to_arrow_table().to_pandas(date_as_object=True)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g = sorted(rows_of(got, list(got.columns)), key=_key)
     w = sorted(rows_of(want, list(want.columns)), key=_key)
