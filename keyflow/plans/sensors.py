@@ -233,7 +233,8 @@ def window_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     The reduce function combines two partial summaries; it is associative,
     so windows are folded slice by slice and the slices folded again.
     """
-    v = valid_readings(_readings(spark, base_dir))
+    v = complete_readings(_readings(spark, base_dir)).select(
+        "reading_id", "device_id", "temp", "event_time")
     value = F.struct(F.lit(1).cast("long").alias("n"), F.col("temp").alias("lo"),
                      F.col("temp").alias("hi"), F.col("temp").alias("last"))
 
@@ -242,7 +243,7 @@ def window_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.greatest(a["hi"], b["hi"]).alias("hi"), b["last"].alias("last"))
 
     out = windows.window_reduce(v, ["device_id"], "event_time", "reading_id", MINUTES_15,
-                                value, combine)
+                                value, combine, dedup=True)
     return out.select("device_id", "window_start", "window_end", F.col("result.n").alias("n"),
                       F.col("result.lo").alias("min_temp"), F.col("result.hi").alias("max_temp"),
                       F.col("result.last").alias("last_temp"))
