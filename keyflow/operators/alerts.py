@@ -79,7 +79,7 @@ def _rules_and_readings(readings: DataFrame, updates: DataFrame) -> DataFrame:
     r = complete_readings(readings).select(
         "device_id", "event_time", F.lit(1).alias("kind_order"), F.col("reading_id").alias("id"),
         "temp", F.lit(None).cast("double").alias("threshold"))
-    u = threshold_rules(updates).select(
+    u = threshold_rules(updates, once=False).select(
         "device_id", "event_time", F.lit(0).alias("kind_order"), F.col("update_id").alias("id"),
         F.lit(None).cast("double").alias("temp"), "threshold")
     return r.unionByName(u)
@@ -138,7 +138,7 @@ def _switch_and_reading_stream(readings: DataFrame, gate_switches: DataFrame,
     r = complete_readings(readings).select(
         "device_id", "event_time", F.lit(1).alias("kind_order"), F.col("reading_id").alias("id"),
         "temp", F.lit(None).cast("long").alias("duration_ms"))
-    s = switches(gate_switches, need_duration).select(
+    s = switches(gate_switches, need_duration, once=False).select(
         "device_id", "event_time", F.lit(0).alias("kind_order"), F.col("switch_id").alias("id"),
         F.lit(None).cast("double").alias("temp"), "duration_ms")
     return r.unionByName(s)

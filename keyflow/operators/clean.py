@@ -57,13 +57,18 @@ def arrivals(readings: DataFrame) -> DataFrame:
     return identical_rows_once(readings.where(F.col("event_time").isNotNull()))
 
 
-def threshold_rules(updates: DataFrame) -> DataFrame:
-    """Threshold updates with device, threshold and time present, once per id (copies are identical)."""
-    return identical_rows_once(updates.where(
-        F.col("device_id").isNotNull() & F.col("threshold").isNotNull() & F.col("event_time").isNotNull()))
+def threshold_rules(updates: DataFrame, once: bool = True) -> DataFrame:
+    """Threshold updates with device, threshold and time present, once per id (copies are identical).
+
+    ``once=False`` keeps the copies for a caller that drops them in a
+    shuffle of its own.
+    """
+    rules = updates.where(
+        F.col("device_id").isNotNull() & F.col("threshold").isNotNull() & F.col("event_time").isNotNull())
+    return identical_rows_once(rules) if once else rules
 
 
-def switches(gate_switches: DataFrame, need_duration: bool = True) -> DataFrame:
+def switches(gate_switches: DataFrame, need_duration: bool = True, once: bool = True) -> DataFrame:
     """Gate switches with device and time (and, by default, duration) present, once per id.
 
     Rows sharing a ``switch_id`` are identical copies.
@@ -71,4 +76,5 @@ def switches(gate_switches: DataFrame, need_duration: bool = True) -> DataFrame:
     cond = F.col("device_id").isNotNull() & F.col("event_time").isNotNull()
     if need_duration:
         cond = cond & F.col("duration_ms").isNotNull()
-    return gate_switches.where(cond).distinct()
+    rows = gate_switches.where(cond)
+    return rows.distinct() if once else rows
