@@ -75,6 +75,8 @@ def assign_copies(new: DataFrame, index: DataFrame | None = None, gone: DataFram
     groups = (live.join(hits, "key", "left_semi").groupBy("digest")
               .agg(F.count("*").alias("group_size"), F.min(order).alias("best"))
               .select("digest", "group_size", "best", F.lit(True).alias("found")))
+    # Written first, so that the join below can split a digest with very many rows.
+    groups = stored(groups, "exact_dedup")
     alone = F.col("found").isNull()
     return new.join(groups, "digest", "left").select(
         *(new[c] for c in new.columns),

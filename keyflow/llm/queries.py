@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact_dedup, line_dedup, packing, pii, quality, sharding, simhash
+from keyflow.llm import bpe, exact_dedup, line_dedup, lm_scoring, packing, pii, quality, sharding, simhash
 from keyflow.llm.tables import documents
 
 
@@ -67,3 +67,9 @@ def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return bpe.encode_and_decode(documents(spark, base_dir), bpe.tokenizer_path("word_bpe_49k.json"), digests,
                                  "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its probability under models learnt from six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_scoring.score_texts(documents(spark, base_dir), held_out, bpe.tokenizer_path("byte_bpe_50k.json"))

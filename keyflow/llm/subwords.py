@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from keyflow.llm.bpe import byte_characters
+from keyflow.llm.bpe import Remembered, byte_characters
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Beyond the Latin blocks, libraries may differ on which new characters are letters.
@@ -29,6 +29,14 @@ class SubwordIds:
         # Merge ranks rise with the ids, so this faster encoder finds the same ids.
         self.fast = tiktoken.Encoding("texts", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+        self.size = len(vocabulary | dict.fromkeys(self.special))
+        self.words = Remembered(lambda word: self.fast.encode_to_numpy(" " + word.decode()).tobytes())
+
+    def word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of UTF-8 words with a space before each, special tokens being ordinary text, and where each word ends."""
+        parts = [self.words[word] for word in words]
+        return np.frombuffer(b"".join(parts), "<u4"), np.cumsum([len(part) // 4 for part in parts], dtype=np.int64)
+
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special) or not text.isascii() and _beyond_latin(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
