@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact_dedup, line_dedup, lm_scoring, packing, pii, quality, sharding, simhash
+from keyflow.llm import bpe, exact_dedup, line_dedup, lm_scoring, packing, pii, quality, sharding, simhash, substring_dedup
 from keyflow.llm.tables import documents
 
 
@@ -73,3 +73,10 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its probability under models learnt from six sevenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return lm_scoring.score_texts(documents(spark, base_dir), held_out, bpe.tokenizer_path("byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how much of it repeats passages of 100 bytes or more from earlier, and the digest of the rest."""
+    return substring_dedup.drop_copied_passages(
+        documents(spark, base_dir), finish=lambda rest: hashlib.sha256(rest).hexdigest(), kept_type="string",
+    ).withColumnRenamed("kept", "kept_sha256")
