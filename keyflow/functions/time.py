@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+# Timestamps count microseconds in 64 bits.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 def col_of(c: Column | str) -> Column:
@@ -19,8 +21,9 @@ def col_of(c: Column | str) -> Column:
 
 
 def ms_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp instant."""
-    return F.timestamp_millis(col_of(ms))
+    """Epoch milliseconds to a timestamp instant; null beyond the range of timestamps."""
+    value = col_of(ms)
+    return F.when(value.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(value))
 
 
 def ts_to_ms(ts: Column | str) -> Column:

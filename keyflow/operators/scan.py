@@ -142,7 +142,9 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
     """Keys with more than ``rows_per_chunk`` rows and the chunk length for each.
 
     A hot key's span of ``chunk_on`` values is cut into ``OVERSPLIT`` times
-    as many equal lengths as its row count needs.  The count is exact (a
+    as many equal lengths as its row count needs. The span is that of all but
+    the first and last 0.1% of its rows, so a few wrong clock readings don't
+    stretch it; such rows fall into chunks of their own.  The count is exact (a
     partial aggregate over the key and chunk columns), and at most
     ``max_hot_keys`` of the heaviest keys are returned, so the result is
     small enough to broadcast.  Keys left out are still processed
@@ -154,8 +156,7 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
         not_null = not_null & F.col(k).isNotNull()
     stats = (df.where(not_null & chunk_on.isNotNull())
              .groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(chunk_on).alias("_lo"),
-                  F.max(chunk_on).alias("_hi"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(chunk_on, [0.001, 0.999], 10_000).alias("_span"))
              .where(F.col("_n") > F.lit(rows_per_chunk)))
     rows = stats.orderBy(F.col("_n").desc()).limit(max_hot_keys).collect()
     if not rows:
@@ -163,7 +164,7 @@ def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
     key_fields = [f for f in df.schema.fields if f.name in keys]
     out = []
     for r in rows:
-        span = int(r["_hi"]) - int(r["_lo"]) + 1
+        span = int(r["_span"][1]) - int(r["_span"][0]) + 1
         n_chunks = -(-int(r["_n"]) // rows_per_chunk) * OVERSPLIT
         out.append(tuple(r[k] for k in keys) + (max(1, -(-span // n_chunks)),))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]

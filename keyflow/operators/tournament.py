@@ -80,7 +80,9 @@ def checked_matches(logs: DataFrame, rosters: DataFrame) -> DataFrame:
     players = roster_players(rosters)
     m = parse_match_logs(logs).join(players, "tournament_id")
     known = F.forall("names", lambda n: F.array_contains(F.col("players"), n))
-    return m.withColumn("is_valid", known & F.col("result").isNotNull())
+    # Judged by its text: an integer too large for a number is still a result, though not a win.
+    is_result = F.col("result_text").isNull() | F.col("result_text").rlike(INTEGER_TEXT)
+    return m.withColumn("is_valid", known & is_result)
 
 
 def _points(valid: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import lateness
+from keyflow.sinks.tables import write_beside
 from keyflow.sources.tables import read_table
 
 ARRIVALS_CTE = """
@@ -96,7 +97,8 @@ FROM m GROUP BY 1, 2
 
 def late_readings_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings whose hourly window had already closed on arrival, routed to a side output."""
-    _, late = lateness.late_window_side_output(read_table(spark, base_dir, "readings"))
+    on_time, late = lateness.late_window_side_output(read_table(spark, base_dir, "readings"))
+    write_beside(on_time, "late_readings_side_output", "hourly_windows")
     return late
 
 

@@ -17,6 +17,7 @@ from keyflow.functions.time import (MS_PER_HOUR, floor_ms, ms_to_ts, utc_day_of_
 from keyflow.operators import alerts, dataflow, joins, windows
 from keyflow.operators.clean import (complete_readings, identical_rows_once, threshold_rules,
                                     valid_readings)
+from keyflow.sinks.tables import write_beside
 from keyflow.sources.tables import read_table
 
 MINUTES_15 = 15 * 60 * 1000
@@ -387,8 +388,9 @@ FROM u
 
 
 def sustained_rise_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts when a device's temperature keeps rising for one full second."""
-    found, _ = alerts.sustained_rise(_readings(spark, base_dir), 1000)
+    """Alerts when a device's temperature keeps rising for one full second; other readings are written beside them."""
+    found, not_rising = alerts.sustained_rise(_readings(spark, base_dir), 1000)
+    write_beside(not_rising, "sustained_rise_alerts", "not_rising")
     return found
 
 
@@ -639,11 +641,12 @@ def co_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The tagged side output of forwarding valid readings: ``sideout-(device,temp)`` per reading."""
+    """The tagged side output ``sideout-(device,temp)`` per valid reading; the readings are written beside it."""
     v = valid_readings(_readings(spark, base_dir))
     main, sides = dataflow.side_outputs(v, {
         "sideout": F.concat(F.lit("sideout-("), F.col("device_id"), F.lit(","),
                             double_text(F.col("temp")), F.lit(")"))})
+    write_beside(main, "side_output", "main")
     return sides["sideout"].select("reading_id", F.col("sideout").alias("side"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import tournament
+from keyflow.sinks.tables import write_beside
 from keyflow.sources.tables import read_table
 
 
@@ -33,7 +34,7 @@ parsed AS (SELECT *, CASE WHEN result_text IS NULL THEN 0
 rp AS (SELECT tournament_id, player, min(pos) AS pos FROM rosters GROUP BY 1, 2),
 ra AS (SELECT tournament_id, list(player ORDER BY pos) AS players FROM rp GROUP BY 1),
 chk AS (SELECT p.*, ra.players,
-               result IS NOT NULL AND len(list_filter(names, lambda n: NOT list_contains(ra.players, n))) = 0
+               (result_text IS NULL OR regexp_full_match(result_text, '[+-]?[0-9]+')) AND len(list_filter(names, lambda n: NOT list_contains(ra.players, n))) = 0
                  AS is_valid
         FROM parsed p JOIN ra USING (tournament_id)),
 pts AS (SELECT tournament_id, log_id,
@@ -71,9 +72,10 @@ FROM nm LEFT JOIN rp ON rp.tournament_id = nm.tournament_id AND rp.player = nm.n
 
 
 def tournament_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores of every roster player from the raw logs; invalid matches score nothing."""
+    """Scores of every roster player from the raw logs; invalid matches score nothing and are written beside the result."""
     logs, rosters = _inputs(spark, base_dir)
-    standings, _ = tournament.leaderboard(logs, rosters)
+    standings, invalid = tournament.leaderboard(logs, rosters)
+    write_beside(invalid, "tournament_leaderboard", "invalid_matches")
     return standings
 
 

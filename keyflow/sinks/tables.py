@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import ms_to_ts
+from keyflow.session import run_folder
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: Column, columns: list[str]) -> DataFrame:
@@ -38,3 +39,10 @@ def rules_in_force(updates: DataFrame) -> DataFrame:
                             ["threshold", "update_id", "event_time"])
     return latest.where(F.col("threshold") != 0).select(
         "device_id", "threshold", "update_id", ms_to_ts("event_time").alias("updated_at"))
+
+
+def write_beside(df: DataFrame, job: str, name: str) -> str:
+    """Write a job's further output to a folder of this run under ``spark.checkpoint.dir``; returns the path."""
+    path = f"{run_folder(df.sparkSession, job)}/{name}"
+    df.write.parquet(path)
+    return path

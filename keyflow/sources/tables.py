@@ -112,9 +112,17 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     At most ``max_files_per_trigger`` files go into one micro-batch, which
     bounds what a batch (and a key's state update within it) holds.
     """
-    # A file stream watches a folder; the glob keeps it to this table's files.
-    reader = (spark.readStream.schema(SCHEMAS[name]).format("parquet")
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(base_dir.rstrip("/"))
+    path = table_path(base_dir, name)
+    if is_folder(spark, path):
+        return reader.load(path)
+    # A file stream watches a folder; the glob keeps it to this table's one file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir.rstrip("/"))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any file system Spark reads, is a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()

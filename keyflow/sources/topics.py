@@ -57,7 +57,7 @@ def parse_reading_payloads(records: DataFrame) -> DataFrame:
         .when(F.size(fields) != 3, F.lit("expected 3 fields"))
         .when(f[0] == "", F.lit("empty device id"))
         .when(~f[1].rlike(DECIMAL_TEXT) | ~finite, F.lit("bad temp"))
-        .when(~f[2].rlike(INTEGER_TEXT) | et.isNull(), F.lit("bad event time")))
+        .when(~f[2].rlike(INTEGER_TEXT) | ms_to_ts(et).isNull(), F.lit("bad event time")))
     return records.select(
         "*", F.when(reason.isNull(), f[0]).alias("device_id"),
         F.when(reason.isNull(), temp).alias("temp"),

@@ -44,7 +44,7 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("temp", T.DoubleType()),
     T.StructField("diff", T.DoubleType()),
 ])
-PREV_SCHEMA = T.StructType([T.StructField("prev_temp", T.DoubleType())])
+PREV_SCHEMA = T.StructType([T.StructField("prev_temp", T.DoubleType()), T.StructField("last_offset", T.LongType())])
 
 
 def _make_jump_fn(threshold: float):
@@ -52,14 +52,17 @@ def _make_jump_fn(threshold: float):
         frames = list(pdfs)
         rows = pd.concat(frames, ignore_index=True).sort_values(
             ["arrival_ts", "src_partition", "src_offset"], kind="stable")
-        prev = state.get[0] if state.exists else None
+        prev, taken = state.get if state.exists else (None, -1)
+        rows = rows[rows["src_offset"] > taken].drop_duplicates(["src_partition", "src_offset"])
+        if rows.empty:
+            return
         temps = rows["temp"].to_numpy()
         prevs = pd.Series(temps).shift(1).to_numpy()
-        if prev is not None and len(prevs):
+        if prev is not None:
             prevs[0] = prev
         diff = abs(temps - prevs)
         alert = diff > threshold
-        state.update((float(temps[-1]),))
+        state.update((float(temps[-1]), int(rows["src_offset"].max())))
         out = rows.loc[alert, ["src_partition", "src_offset", "reading_id", "device_id",
                                "arrival_ts", "temp"]].copy()
         out["diff"] = diff[alert]
@@ -67,19 +70,17 @@ def _make_jump_fn(threshold: float):
     return step
 
 
-def jump_alerts_stream(readings: DataFrame, threshold: float = 12.0,
-                       duplicate_horizon: str = "10 minutes") -> DataFrame:
+def jump_alerts_stream(readings: DataFrame, threshold: float = 12.0) -> DataFrame:
     """Jump alerts in arrival order on a stream, with the previous temperature kept per device.
 
-    Exact re-reads share partition, offset and arrival time; they are dropped
-    with state the arrival-time watermark evicts after ``duplicate_horizon``.
-    Within a micro-batch a device's arrivals are processed in
+    All of a device's rows come from one source partition, in the order of its
+    offsets. So a row at or before the last offset taken is a re-read copy and
+    is skipped. No watermark is set, so nothing is dropped for coming late,
+    however far one source partition is behind the others. Within a micro-batch a device's arrivals are processed in
     ``(arrival_ts, src_partition, src_offset)`` order; the last temperature
     is kept in the state store across batches and restarts.
     """
     arrivals = (readings.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
-                .withWatermark("arrival_ts", duplicate_horizon)
-                .dropDuplicates(["src_partition", "src_offset", "arrival_ts"])
                 .select("src_partition", "src_offset", "reading_id", "device_id", "arrival_ts", "temp"))
     return arrivals.groupBy("device_id").applyInPandasWithState(
         _make_jump_fn(threshold), ALERT_SCHEMA, PREV_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -58,14 +58,19 @@ def _run(key_col: str, time_col: str, order: list[str], proc: KeyedProcessor, co
 
 
 def keyed_process_stream(df: DataFrame, key: str, time_col: str, order: list[str],
-                         proc: KeyedProcessor, schema: str, watermark: str = "0 seconds") -> DataFrame:
+                         proc: KeyedProcessor, schema: str, watermark: str | None = "0 seconds") -> DataFrame:
     """Run ``proc`` per key on a stream; ``time_col`` is epoch ms and drives the watermark.
 
     The watermark needs a timestamp column, which reaches the Python worker
     too, so event times must lie within pandas' timestamp range (years 1678
     to 2261); the batch form ``keyed_process`` has no such limit.
+    Spark drops rows behind the watermark. A processor that sets no timers
+    can do without one (``None``) and then sees every row.
     """
     columns = [c.strip().split()[0] for c in schema.split(",")]
+    if watermark is None:
+        return df.groupBy(key).applyInPandasWithState(
+            _run(key, time_col, order, proc, columns), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     staged = df.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", watermark)
     return staged.groupBy(key).applyInPandasWithState(
         _run(key, time_col, order, proc, columns), schema, STATE_SCHEMA, "append",

@@ -162,4 +162,4 @@ def route_late_arrivals(readings: DataFrame, size_ms: int = 3_600_000) -> DataFr
     arrivals = (readings.where(F.col("event_time").isNotNull())
                 .select("src_partition", "src_offset", "reading_id", "device_id", "temp", "event_time"))
     return keyed_process_stream(arrivals, "src_partition", "event_time", ["src_offset"],
-                                LateWindowRouter(size_ms), "src_partition int, " + ROUTED_SCHEMA)
+                                LateWindowRouter(size_ms), "src_partition int, " + ROUTED_SCHEMA, watermark=None)

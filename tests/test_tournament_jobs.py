@@ -32,10 +32,10 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name, job, sql):
 def _example(spark):
     # A made-up six-player roster and one made-up result log.
     roster = spark.createDataFrame(
-        [(1, i, p) for i, p in enumerate(["SHD", "BYM", "YJB", "YZY", "SJF", "DL"])],
+        [(1, i, p) for i, p in enumerate(["QA", "RB", "TC", "UD", "VE", "WF"])],
         "tournament_id long, pos int, player string")
     logs = spark.createDataFrame(
-        [(10, 1, None, "SHD,SJF,BYM,0-SHD,BYM,YZY,1-SHD,YZY,YJB,0")],
+        [(10, 1, None, "QA,RB,TC,1-RB,UD,VE,99999999999-QA,WF,UD,1")],
         "log_id long, tournament_id long, logged_at timestamp, log string")
     return logs, roster
 
@@ -44,12 +44,12 @@ def test_six_player_example(spark):
     logs, roster = _example(spark)
     standings, invalid = t.leaderboard(logs, roster)
     assert dict((r.player, r.score) for r in standings.collect()) == {
-        "SHD": 1, "BYM": 2, "YJB": 1, "YZY": 2, "SJF": 1, "DL": 2}
+        "QA": 3, "RB": 1, "TC": 2, "UD": 1, "VE": 0, "WF": 2}
     assert invalid.count() == 0
     assert t.team_combinations(roster).count() == 20
     assert t.unplayed_teams(logs, roster).count() == 17
     nxt = t.next_fixture(logs, roster).collect()
-    assert [list(r.team) for r in nxt] == [["SHD", "BYM", "YJB"]]
+    assert [list(r.team) for r in nxt] == [["QA", "RB", "UD"]]
 
 
 def test_parse_edge_cases(spark):
