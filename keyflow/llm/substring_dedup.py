@@ -1,14 +1,16 @@
-"""Removal of long passages that occurred before, to the byte: suffix ranks by prefix doubling.
+"""Removal of long passages that occurred before, to the byte, by prefix doubling.
 
 Two positions are copies if the strings of ``length`` bytes that start there
-are equal. Spark ranks positions by the first quarter of these strings, then by
-pairs of ranks at growing offsets, half and whole. A position whose rank is
-unique leaves, so each round is shorter.
+are equal. Every such string has an anchor, its 24-byte gram with the lowest
+hash, and equal strings have equal anchors. The starts that share an anchor are
+one run. Three rounds rank runs by ever longer strings: the anchor, the anchor
+and half of the rest on one side, the whole string. Each splits the runs that
+the round before left open, down to single positions.
 
-Most positions never enter. Every string of ``length`` bytes has an anchor, its
-24-byte gram with the lowest hash, and equal strings have equal anchors. The
-starts that share an anchor are one run. Runs whose anchor is unique are
-dropped, and runs that agree in all their bytes are settled as one.
+In each round Spark sorts the runs by rank, content and place, over all tasks.
+Neighbours then tell which run is unique and leaves, which repeats an earlier
+one in all its bytes and is settled, and which stays open. A sorted range may
+end inside a group of copies, so no task holds a whole group.
 
 Ranks are 64-bit hashes of the bytes they stand for.
 """
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import id_and_text, stored
@@ -44,7 +46,7 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first and last start, anchor hash and content hash of every run; starts count from the text's."""
+    """Text number, first and last start, anchor, anchor hash and content hash of every run; places count from the text's start."""
     prefix = prefix_hash(data)
     at = np.arange(max(0, len(data) - GRAM + 1))
     grams = span_hash(prefix, at, at + GRAM)
@@ -57,66 +59,114 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]))[:len(starts)])
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts[new]
     doc, anchor = doc[new], anchor[new]
-    content = span_hash(prefix, first, last + length) ^ (anchor - first).astype(np.uint64)
-    return doc, first - offsets[doc], last - offsets[doc], grams[anchor], content
+    begin = offsets[doc]
+    return doc, first - begin, last - begin, anchor - begin, grams[anchor], span_hash(prefix, first, last + length)
 
 
 def _run_finder(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                doc, first, last, gram, content = anchored_runs(*text_bytes(part.column("text")), length)
+                doc, first, last, anchor, gram, content = anchored_runs(*text_bytes(part.column("text")), length)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(doc)), part.column("row").take(pa.array(doc)), pa.array(first), pa.array(last),
-                     pa.array(gram.view(np.int64)), pa.array(content.view(np.int64))],
-                    names=["doc_id", "row", "first", "last", "gram", "content"])
+                    [pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), part.column("doc_id").take(pa.array(doc)),
+                     part.column("row").take(pa.array(doc)), pa.array(first), pa.array(last), pa.array(anchor)],
+                    names=["gram", "content", "doc_id", "row", "first", "last", "anchor"])
     return find
 
 
-def _ranker(length: int):
-    quarter, half = length // 4, length // 2
+def _half_runs(length: int):
+    """Cut each run where its strings reach half of the rest to the left of the anchor; add the bytes they cover."""
+    half = (length - GRAM) // 2
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, row, text, runs in zip(*(batch.column(c) for c in ("doc_id", "row", "text", "runs"))):
-                prefix = prefix_hash(np.frombuffer(text.as_buffer(), np.uint8))
-                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs.as_py()])
-                ranks = [span_hash(prefix, at + a, at + b).view(np.int64) for a, b in ((0, quarter), (quarter, half), (half, length))]
+                data, prefix = text.as_buffer(), prefix_hash(np.frombuffer(text.as_buffer(), np.uint8))
+                first, last, anchor = (runs.values.field(c).to_numpy() for c in ("first", "last", "anchor"))
+                middle = anchor - half
+                first, last, start = (np.concatenate(pair) for pair in (
+                    (first, np.maximum(first, middle + 1)), (np.minimum(last, middle), last), (middle, anchor)))
+                first, last, start = (values[first <= last] for values in (first, last, start))
+                covered = [data[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(doc_id, len(at)), pa.repeat(row, len(at)), pa.array(at), *map(pa.array, ranks)],
-                    names=["doc_id", "row", "at", "rank", "second", "third"])
-    return rank
+                    [pa.array(span_hash(prefix, start, start + GRAM + half).view(np.int64)),
+                     pa.array(span_hash(prefix, first, last + length).view(np.int64)),
+                     pa.repeat(doc_id, len(first)), pa.repeat(row, len(first)), pa.array(first), pa.array(last),
+                     pa.array(map(bytes, covered), pa.binary())],
+                    names=["gram", "content", "doc_id", "row", "first", "last", "covered"])
+    return halve
 
 
-def _place(position: str):
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", F.col(position).alias("at"))
+def _positions(length: int):
+    """Every start of the runs, as a run of its own that is ranked by its whole string."""
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("covered"))
+            counts = np.diff(offsets) - length + 1
+            run = np.repeat(np.arange(len(counts)), counts)
+            step = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at, start = pa.array(batch.column("first").to_numpy()[run] + step), offsets[run] + step
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(span_hash(prefix_hash(data), start, start + length).view(np.int64)), pa.array(np.zeros(len(run), np.int64)),
+                 batch.column("doc_id").take(pa.array(run)), batch.column("row").take(pa.array(run)), at, at],
+                names=["gram", "content", "doc_id", "row", "first", "last"])
+    return expand
 
 
-def _not_unique(ranked: DataFrame) -> DataFrame:
-    return ranked.join(ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "rank", "left_semi")
+def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From runs sorted by gram, content and place, drop the unique ones; ``gram`` becomes null where a run is settled.
+
+    Settled runs repeat the run before them. Of each content, the first run
+    stays open if its gram has other contents too, or if its gram may go on in
+    the range before or after this one.
+    """
+    gram_before = content_before = held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        gram, content = (batch.column(c).to_numpy() for c in ("gram", "content"))
+        same_gram = np.append(gram[0] == gram_before, gram[1:] == gram[:-1])
+        settled = same_gram & np.append(content[0] == content_before, content[1:] == content[:-1])
+        still_open = same_gram & ~settled
+        group = np.cumsum(~same_gram)
+        several = np.bincount(group, still_open) > 0
+        still_open |= ~same_gram & several[group]
+        if gram_before is None:
+            still_open[0] = True
+        if held is not None and several[0]:
+            yield held
+            held = None
+        if group[-1]:
+            latest = int(np.flatnonzero(~same_gram)[-1])
+            held = None if still_open[latest] else batch.slice(latest, 1)
+        gram_before, content_before = gram[-1], content[-1]
+        batch = batch.set_column(0, "gram", pa.array(gram, mask=settled))
+        yield batch.filter(pa.array(settled | still_open))
+    if held is not None:
+        yield held
+
+
+def _compared(runs: DataFrame) -> DataFrame:
+    order = ("gram", "content", F.col("doc_id").asc_nulls_last(), "row", "first")
+    return runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_neighbours, runs.schema).drop("content")
 
 
 def copied_starts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row, first, last``: all starts whose string also starts earlier, for rows with ``row, doc_id, text``."""
-    runs = rows.mapInArrow(_run_finder(length), "doc_id long, row long, first long, last long, gram long, content long")
-    repeated = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    runs = stored(runs.join(repeated, "gram", "left_semi"), "substring_dedup")
-    kinds = stored(runs.groupBy("gram", "content").agg(F.min(_place("first")).alias("earliest"),
-                                                       F.min(F.col("last") - F.col("first")).alias("span")), "substring_dedup")
-    later = (runs.join(kinds, ["gram", "content"]).where(_place("first") > F.col("earliest")).select("row", "first", "last"))
-
-    several = kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    unsettled = (kinds.join(several, "gram", "left_semi").select(
-        F.col("earliest.row").alias("row"), F.col("earliest.at").alias("first"), (F.col("earliest.at") + F.col("span")).alias("last"))
-        .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    ranked = stored(rows.join(unsettled, "row").select("doc_id", "row", "text", "runs").mapInArrow(
-        _ranker(length), "doc_id long, row long, at long, rank long, second long, third long"), "substring_dedup")
-    for offset in ("second", "third"):
-        ranked = stored(_not_unique(ranked).withColumn("rank", F.xxhash64("rank", offset)).drop(offset), "substring_dedup")
-    earliest = ranked.groupBy("rank").agg(F.min(_place("at")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    single = (ranked.join(earliest, "rank").where(_place("at") > F.col("earliest"))
-              .select("row", F.col("at").alias("first"), F.col("at").alias("last")))
-    return later.union(single)
+    run = "gram long, content long, doc_id long, row long, first long, last long"
+    runs = stored(_compared(rows.mapInArrow(_run_finder(length), f"{run}, anchor long")), "substring_dedup")
+    unsettled = runs.where("gram is not null").groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    halves = _compared(rows.join(unsettled, "row").select("doc_id", "row", "text", "runs").mapInArrow(
+        _half_runs(length), f"{run}, covered binary"))
+    halves = stored(halves.withColumn("covered", F.expr("if(gram is null, null, covered)")), "substring_dedup")
+    positions = stored(_compared(halves.where("gram is not null").mapInArrow(_positions(length), run)), "substring_dedup")
+
+    # Positions are open only at the ends of sorted ranges, so these are two a task at most.
+    in_order = Window.partitionBy("gram").orderBy(F.col("doc_id").asc_nulls_last(), "row", "first")
+    at_ends = positions.where("gram is not null").withColumn("n", F.row_number().over(in_order)).where("n > 1")
+    settled = [df.where("gram is null").select("row", "first", "last") for df in (runs, halves, positions)]
+    return settled[0].union(settled[1]).union(settled[2]).union(at_ends.select("row", "first", "last"))
 
 
 def drop_copied_passages(docs: DataFrame, length: int = LENGTH, finish=None, kept_type: str = "binary",
