@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import id_and_text, stored
-from keyflow.llm.words import prefix_hash, slices, span_hash, text_bytes
+from keyflow.llm.words import per_text, prefix_hash, rolling_order, slices, span_hash, text_bytes
 
 LENGTH = 100
 GRAM = 24
@@ -33,40 +34,46 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of every ``width`` neighbouring values, from running minima of blocks of that width."""
-    n = len(values) - width + 1
+    """Smallest of every ``width`` neighbouring values, from the minima of windows that double in width."""
+    n, covered = len(values) - width + 1, 1
     if n <= 0:
         return values[:0]
-    grid = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    grid[:len(values)] = values
-    grid = grid.reshape(-1, width)
-    ahead = np.minimum.accumulate(grid, axis=1).ravel()
-    back = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
+    while 2 * covered <= width:
+        values = np.minimum(values[:-covered], values[covered:])
+        covered *= 2
+    return np.minimum(values[:n], values[width - covered:width - covered + n])
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Text number, first and last start, anchor, anchor hash and content hash of every run; places count from the text's start."""
     prefix = prefix_hash(data)
-    at = np.arange(max(0, len(data) - GRAM + 1))
-    grams = span_hash(prefix, at, at + GRAM)
+    order = rolling_order(prefix, GRAM)
     # The low half holds the place, so of equal hashes the leftmost is the anchor.
-    anchor = (window_minimum(grams & ~_LOW | at.astype(np.uint64), length - GRAM + 1) & _LOW).astype(np.int64)
-    starts = np.arange(len(anchor))
-    doc = np.searchsorted(offsets, starts, "right") - 1
-    starts = starts[starts + length <= offsets[doc + 1]]
+    order = order & ~_LOW | np.arange(len(order), dtype=np.uint64)
+    anchor = (window_minimum(order, length - GRAM + 1) & _LOW).astype(np.int64)
+    sizes = np.diff(offsets)
+    doc = np.repeat(np.arange(len(sizes)), sizes)[:len(anchor)]
+    starts = np.flatnonzero(np.arange(length, length + len(anchor)) <= np.repeat(offsets[1:], sizes)[:len(anchor)])
     doc, anchor = doc[starts], anchor[starts]
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]))[:len(starts)])
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts[new]
     doc, anchor = doc[new], anchor[new]
     begin = offsets[doc]
-    return doc, first - begin, last - begin, anchor - begin, grams[anchor], span_hash(prefix, first, last + length)
+    return (doc, first - begin, last - begin, anchor - begin, span_hash(prefix, anchor, anchor + GRAM),
+            span_hash(prefix, first, last + length))
+
+
+def listed_runs(runs: pa.ListArray, *fields: str) -> list[np.ndarray]:
+    """The row number and the named fields of all structs in a column of lists; null lists are empty."""
+    counts = pc.list_value_length(runs).fill_null(0).to_numpy(zero_copy_only=False)
+    structs = runs.flatten()
+    return [np.repeat(np.arange(len(runs)), counts), *(structs.field(f).to_numpy(zero_copy_only=False) for f in fields)]
 
 
 def _run_finder(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=1 << 17):
                 doc, first, last, anchor, gram, content = anchored_runs(*text_bytes(part.column("text")), length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), part.column("doc_id").take(pa.array(doc)),
@@ -81,19 +88,19 @@ def _half_runs(length: int):
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, row, text, runs in zip(*(batch.column(c) for c in ("doc_id", "row", "text", "runs"))):
-                data, prefix = text.as_buffer(), prefix_hash(np.frombuffer(text.as_buffer(), np.uint8))
-                first, last, anchor = (runs.values.field(c).to_numpy() for c in ("first", "last", "anchor"))
-                middle = anchor - half
-                first, last, start = (np.concatenate(pair) for pair in (
-                    (first, np.maximum(first, middle + 1)), (np.minimum(last, middle), last), (middle, anchor)))
-                first, last, start = (values[first <= last] for values in (first, last, start))
-                covered = [data[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
+            for part in slices(batch):
+                data, offsets = text_bytes(part.column("text"))
+                doc, first, last, anchor = listed_runs(part.column("runs"), "first", "last", "anchor")
+                begin, middle = offsets[doc], anchor - half
+                doc, begin, first, last, start = (np.concatenate(pair) for pair in (
+                    (doc, doc), (begin, begin), (first, np.maximum(first, middle + 1)), (np.minimum(last, middle), last), (middle, anchor)))
+                doc, begin, first, last, start = (values[first <= last] for values in (doc, begin, first, last, start))
+                prefix, text = prefix_hash(data), data.tobytes()
+                start, left, right = begin + start, begin + first, begin + last + length
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(span_hash(prefix, start, start + GRAM + half).view(np.int64)),
-                     pa.array(span_hash(prefix, first, last + length).view(np.int64)),
-                     pa.repeat(doc_id, len(first)), pa.repeat(row, len(first)), pa.array(first), pa.array(last),
-                     pa.array(map(bytes, covered), pa.binary())],
+                    [pa.array(span_hash(prefix, start, start + GRAM + half).view(np.int64)), pa.array(span_hash(prefix, left, right).view(np.int64)),
+                     part.column("doc_id").take(pa.array(doc)), part.column("row").take(pa.array(doc)), pa.array(first), pa.array(last),
+                     pa.array([text[a:b] for a, b in zip(left.tolist(), right.tolist())], pa.binary())],
                     names=["gram", "content", "doc_id", "row", "first", "last", "covered"])
     return halve
 
@@ -180,22 +187,21 @@ def drop_copied_passages(docs: DataFrame, length: int = LENGTH, finish=None, kep
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, removed, spans, kept = [], [], [], []
-            for text, copied in zip(batch.column("text"), batch.column("copied").to_pylist()):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                depth = np.zeros(len(data) + 2, np.int64)
-                for run in copied or ():
-                    depth[run["first"] + 1] += 1
-                    depth[run["last"] + length + 1] -= 1
-                gone = np.cumsum(depth) > 0
-                sizes.append(len(data))
-                removed.append(int(gone.sum()))
-                spans.append(int((gone[1:] & ~gone[:-1]).sum()))
-                rest = data[~gone[1:-1]].tobytes()
-                kept.append(finish(rest) if finish else rest)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans)), pa.array(kept)],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            for part in slices(batch):
+                data, offsets = text_bytes(part.column("text"))
+                doc, first, last = listed_runs(part.column("copied"), "first", "last")
+                begin, n = offsets[doc], len(data) + 1
+                gone = np.cumsum(np.bincount(begin + first, minlength=n) - np.bincount(begin + last + length, minlength=n))[:-1] > 0
+                starts = gone & np.append(True, ~gone[:-1])[:len(gone)]
+                heads = offsets[:-1][np.diff(offsets) > 0]
+                starts[heads] = gone[heads]
+                removed, rest = per_text(gone, offsets), data[~gone].tobytes()
+                ends = np.cumsum(np.diff(offsets) - removed).tolist()
+                kept = [rest[a:b] for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in (np.diff(offsets), removed, per_text(starts, offsets))),
+                     pa.array([finish(k) for k in kept] if finish else kept)],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     copied = copied_starts(rows, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("copied"))

@@ -62,6 +62,13 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((prefix[ends] - prefix[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_order(prefix: np.ndarray, width: int) -> np.ndarray:
+    """A pseudo-random number for each span of ``width`` bytes, equal for equal spans; quicker than ``span_hash``."""
+    n = max(0, len(prefix) - width)
+    values = (prefix[width:] - prefix[:n]) * _powers[1][:n]
+    return (values ^ (values >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every run of characters other than white space."""
     inside = np.zeros(len(data) + 2, bool)
