@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from keyflow.llm.bpe import Remembered, byte_characters
+from keyflow.llm.bpe import byte_characters
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Beyond the Latin blocks, libraries may differ on which new characters are letters.
@@ -30,12 +30,20 @@ class SubwordIds:
         self.fast = tiktoken.Encoding("texts", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
         self.size = len(vocabulary | dict.fromkeys(self.special))
-        self.words = Remembered(lambda word: self.fast.encode_to_numpy(" " + word.decode()).tobytes())
+        self.begins_word = np.zeros(self.size, bool)
+        self.begins_word[[i for token, i in ranks.items() if token[:1] == b" "]] = True
 
     def word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of UTF-8 words with a space before each, special tokens being ordinary text, and where each word ends."""
-        parts = [self.words[word] for word in words]
-        return np.frombuffer(b"".join(parts), "<u4"), np.cumsum([len(part) // 4 for part in parts], dtype=np.int64)
+        """Ids of UTF-8 words with a space before each, special tokens being ordinary text, and where each word begins."""
+        if not words:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        ids = self.fast.encode_to_numpy(" " + b" ".join(words).decode())
+        begins = np.flatnonzero(self.begins_word[ids])
+        if len(begins) == len(words):
+            return ids, begins
+        # Other kinds of white space in the words may have joined the space between two.
+        parts = [self.fast.encode_to_numpy(" " + word.decode()) for word in words]
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
 
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special) or not text.isascii() and _beyond_latin(text):
