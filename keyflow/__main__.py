@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from keyflow.plans import lateness, sensors, streams, text, tournament
+from keyflow.plans import fleet, lateness, sensors, streams, text, tournament
 from keyflow.session import build_session
 
-MODULES = (sensors, lateness, tournament, text, streams)
+MODULES = (sensors, fleet, lateness, tournament, text, streams)
 
 
 def jobs() -> dict:

@@ -10,7 +10,7 @@ Devices are compared exactly as stored: case, padding and suffixes count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import ms_to_ts
@@ -308,3 +308,27 @@ def gate_open_share(gate_switches: DataFrame, rows_per_chunk: int = DEFAULT_ROWS
     return (days.groupBy("device_id", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
             .agg(F.sum(overlap).cast("long").alias("open_ms"))
             .withColumn("open_share", F.col("open_ms") / F.lit(float(day))))
+
+
+def threshold_backtest(readings: DataFrame, updates: DataFrame,
+                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per device and threshold ever set for it, how many of its readings would have alerted.
+
+    A device's jumps are counted per size first, so that a busy device has
+    few rows when jumps and thresholds are put in one order. A running sum
+    from the largest jump down then gives each threshold its alerts.
+    """
+    prev = with_previous_reading(readings, rows_per_chunk).where("prev_temp is not null")
+    jumps = (prev.groupBy("device_id", F.abs(F.col("temp") - F.col("prev_temp")).alias("value"))
+             .agg(F.count("*").alias("n")))
+    latest = F.max(F.struct("event_time", "update_id"))
+    rules = threshold_rules(updates).groupBy("device_id", F.col("threshold").alias("value")).agg(latest.alias("latest"))
+    device = Window.partitionBy("device_id")
+    candidates = rules.withColumn("is_current", F.col("latest") == F.max("latest").over(device)).where("value <> 0")
+    # At equal values the threshold comes first, as only larger jumps alert.
+    downwards = device.orderBy(F.desc("value"), F.col("is_current").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = jumps.unionByName(candidates.drop("latest"), allowMissingColumns=True)
+    return (both.select("device_id", F.col("value").alias("threshold"),
+                        F.coalesce(F.sum("n").over(device), F.lit(0)).alias("n_diffs"),
+                        F.coalesce(F.sum("n").over(downwards), F.lit(0)).alias("n_alerts"), "is_current")
+            .where("is_current is not null"))

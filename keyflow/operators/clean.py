@@ -8,7 +8,7 @@ state once what "valid" and "one per ..." mean so every job agrees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,3 +78,29 @@ def switches(gate_switches: DataFrame, need_duration: bool = True, once: bool =
         cond = cond & F.col("duration_ms").isNotNull()
     rows = gate_switches.where(cond)
     return rows.distinct() if once else rows
+
+
+def clean_device_id(device_id: str) -> Column:
+    """The registry's spelling of an id: junk after ``#`` and outer spaces gone, ``-`` as ``_``, A-Z lower-cased."""
+    cut = F.trim(F.substring_index(device_id, "#", 1))
+    return F.translate(cut, "-ABCDEFGHIJKLMNOPQRSTUVWXYZ", "_abcdefghijklmnopqrstuvwxyz")
+
+
+def fault_rates(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Counts of faulty readings per ``model, firmware``, each reading judged once, as it first arrived.
+
+    Readings are counted per device before they meet the registry, so a busy device is one row in the join.
+    """
+    first = F.struct("arrival_ts", "src_partition", "src_offset")
+    once = (readings.where("device_id is not null").groupBy("reading_id")
+            .agg(F.min_by(F.struct("device_id", "temp", "event_time"), first).alias("r")).select("r.*"))
+    faults = {"bad_id": F.col("device_id") != F.col("clean_id"), "no_temp": F.col("temp").isNull(),
+              "no_time": F.col("event_time").isNull(), "overflow": F.coalesce(F.col("temp").isin(3276.7, -3276.8), F.lit(False))}
+    any_fault = faults["bad_id"] | faults["no_temp"] | faults["no_time"] | faults["overflow"]
+    per_device = (once.withColumn("clean_id", clean_device_id("device_id")).groupBy("clean_id")
+                  .agg(F.count("*").alias("n_readings"), *(F.count_if(c).alias(name) for name, c in faults.items()),
+                       F.count_if(any_fault).alias("faulty")))
+    counts = ["n_readings", *faults]
+    return (devices.join(per_device, devices["device_id"] == per_device["clean_id"], "left").groupBy("model", "firmware")
+            .agg(F.count("*").alias("n_devices"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts),
+                 F.try_divide(F.sum("faulty"), F.sum("n_readings")).alias("fault_share")))
