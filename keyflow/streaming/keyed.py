@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -93,3 +93,19 @@ def start_to_parquet(stream: DataFrame, folder: str, checkpoint: str, mode: str
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def start_live_windows(windows: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write windows whenever they change, open ones too; ``read_live_windows`` gives each window's latest row."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    w = windows.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
+def read_live_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that ``start_live_windows`` wrote, each as it was last updated."""
+    rows, keys = spark.read.parquet(folder), ["device_id", "window_start", "window_end"]
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(*keys, "v.*")

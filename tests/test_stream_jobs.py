@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.udf import async_map
-from keyflow.plans import streams
+from keyflow.plans import sensors, streams
 from keyflow.sources.tables import READINGS, read_table
 from keyflow.streaming import ingest
 from tests.oracle import assert_same, duck
@@ -207,3 +207,10 @@ def test_topic_ingest_resumes_without_loss_or_duplicates(spark, sf0001):
         stream = spark.readStream.schema(TOPIC_RECORDS).parquet(feed)
         ingest.ingest_topic_readings(stream, f"{run}/r", f"{run}/q", f"{run}/ckpt").awaitTermination()
     assert_same(ingest.read_topic_readings(spark, f"{run}/r"), streams.TOPIC_READINGS_INGEST_SQL, sf0001)
+
+
+def test_live_windows_include_open_ones(spark, sf0001):
+    """The table is one file, so nothing is late and every window of the batch job appears, the last ones too."""
+    live, batch = (job(spark, sf0001).select("device_id", "window_start", "n") for job in
+                   (streams.stream_device_window_stats, sensors.device_window_stats))
+    assert set(live.collect()) == set(batch.collect())
