@@ -7,7 +7,10 @@ sources.  Tables are stored as ``<base_dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 READINGS = T.StructType([
@@ -122,6 +125,27 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir.rstrip("/"))
 
 
+def replay_table(spark: SparkSession, base_dir: str, name: str, order: list[str], folder: str,
+                 splits_per_batch: int = 64) -> Iterator[DataFrame]:
+    """Streams over one feed table that together give its rows in the order of the columns ``order``.
+
+    A file source takes files by modification time, whatever rows they hold.
+    So the rows are first sorted into a copy below ``folder``, from which a
+    feed grows by up to ``splits_per_batch`` scan splits at a time. Each stream
+    is one more micro-batch of that feed: run it to its end before taking the
+    next, always with the same checkpoint.
+    """
+    table = read_table(spark, base_dir, name)
+    splits = max(1, table.rdd.getNumPartitions())
+    (table.repartitionByRange(splits, *order)
+     .withColumn("_batch", F.floor(F.spark_partition_id() / splits_per_batch))
+     .write.partitionBy("_batch").parquet(f"{folder}/sorted"))
+    rows = spark.read.schema(table.schema.add("_batch", "long")).parquet(f"{folder}/sorted")
+    for (batch,) in rows.select("_batch").distinct().orderBy("_batch").collect():
+        rows.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(table_path(f"{folder}/feed", name))
+        yield read_table_stream(spark, f"{folder}/feed", name, max_files_per_trigger=None)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path, in any file system Spark reads, is a folder."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -75,7 +75,8 @@ def jump_alerts_stream(readings: DataFrame, threshold: float = 12.0) -> DataFram
 
     All of a device's rows come from one source partition, in the order of its
     offsets. So a row at or before the last offset taken is a re-read copy and
-    is skipped. No watermark is set, so nothing is dropped for coming late,
+    is skipped. The micro-batches must follow the offsets too, as those of a
+    message log do; ``replay_table`` brings a stored table into that order. No watermark is set, so nothing is dropped for coming late,
     however far one source partition is behind the others. Within a micro-batch a device's arrivals are processed in
     ``(arrival_ts, src_partition, src_offset)`` order; the last temperature
     is kept in the state store across batches and restarts.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyflow.operators.scan import Scan, hot_key_chunks, keyed_scan
 from keyflow.plans import lateness, streams
 from keyflow.session import run_folder
-from keyflow.sources.tables import read_table, read_table_stream
+from keyflow.sources.tables import read_table, read_table_stream, replay_table
 from keyflow.sources.topics import parse_reading_payloads
 from keyflow.streaming import rules
 from tests.oracle import assert_same
@@ -39,6 +39,22 @@ def test_jump_alerts_from_a_folder(spark, sf0001, feed):
     assert assert_same(got, streams.STREAM_JUMP_ALERTS_ARRIVAL_ORDER_SQL, sf0001) > 0
 
 
+def test_jump_alerts_from_many_files_in_no_order(spark, sf0001):
+    """Every source partition is spread over 80 files, more than one micro-batch takes."""
+    base = run_folder(spark, "shuffled-feed")
+    read_table(spark, sf0001, "readings").repartition(80, F.hash("src_offset")).write.parquet(f"{base}/readings.parquet")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8k")  # so that each file is a scan split of its own
+    try:
+        got = streams.stream_jump_alerts_arrival_order(spark, base)
+        batches = list(replay_table(spark, base, "readings", ["src_partition", "src_offset"], run_folder(spark, "replay")))
+    finally:
+        spark.conf.set(key, before)
+    assert len(batches) > 1
+    assert assert_same(got, streams.STREAM_JUMP_ALERTS_ARRIVAL_ORDER_SQL, sf0001) > 0
+
+
 def test_late_router_sees_late_rows_in_many_batches(spark, feed):
     run = run_folder(spark, "late-router")
     routed = rules.route_late_arrivals(read_table_stream(spark, feed, "readings", max_files_per_trigger=1))
