@@ -14,9 +14,10 @@ from keyflow.llm.tables import documents, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like those labelled good; very short, repetitive and junk texts go."""
+    """Documents that read like those labelled good; very short, repetitive, toxic and junk texts go."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.keep_good(docs, labels.where("quality = 1 and coalesce(toxic, 0) = 0"))
+    return quality.keep_good(docs, labels.where("quality = 1 and coalesce(toxic, 0) = 0"),
+                             toxic_ids=labels.where("toxic = 1"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

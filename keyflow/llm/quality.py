@@ -5,6 +5,10 @@ multinomials are counted over them: one over the trusted documents, one over
 the whole corpus. A document's score is the mean log-likelihood ratio of its
 n-grams, and every document at or above one fixed threshold is kept. Plain
 rules (too few words, too much repetition) reject a document before that.
+
+A few insults hardly move the mean of a long text. So words that labelled toxic
+documents use far more often than trusted ones are evidence of their own, which
+adds up over a document's distinct words whatever its length.
 """
 
 from __future__ import annotations
@@ -17,13 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import id_and_text
-from keyflow.llm.words import mix, per_text, prefix_hash, slices, span_hash, text_bytes, word_spans
+from keyflow.llm.words import lower_ascii, mix, per_text, prefix_hash, slices, span_hash, text_bytes, word_spans
 
 BUCKETS = 1 << 16
 #: Mean log-likelihood ratio per n-gram below which a document reads unlike the trusted texts.
 THRESHOLD = -0.2
 #: At most this many labelled documents, taken in the order of a hash, make the trusted set.
 MAX_TRUSTED = 200_000
+#: Sum of the log-odds of a document's toxic words from which it counts as toxic.
+TOXIC = 6.0
+#: A toxic word is in at least this many toxic documents, and its log-odds exceed ``MIN_ODDS``.
+MIN_TOXIC_DOCUMENTS = 5
+MIN_ODDS = 2.0
+#: At most this many toxic words are used, those in the most toxic documents.
+MAX_TOXIC_WORDS = 1 << 16
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -31,7 +42,7 @@ _WINDOW = 5
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 SCORE_SCHEMA = ("row long, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                "n_repeat_words long, score double")
+                "n_repeat_words long, score double, toxicity double")
 
 
 def _ngrams(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,20 +88,67 @@ def ngram_weights(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = MA
     return np.log((good + weight * 0.1 * share) / (good.sum() + weight * 0.1) / share)
 
 
+def _first_in_text(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """One place of each key in each text."""
+    return np.unique(mix(keys + doc.astype(np.uint64) * _NEXT), return_index=True)[1]
+
+
 def _distinct_per_text(keys: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
-    order = np.unique(mix(keys + doc.astype(np.uint64) * _NEXT), return_index=True)[1]
-    return np.bincount(doc[order], minlength=n)
+    return np.bincount(doc[_first_in_text(keys, doc)], minlength=n)
+
 
+def _lower_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of each text's distinct words, whatever their case."""
+    hashes = span_hash(prefix_hash(lower_ascii(data)), starts, ends)
+    once = _first_in_text(hashes, doc)
+    return hashes[once], doc[once]
 
-def _scorer(weights: np.ndarray):
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            data, offsets = text_bytes(part.column("text"))
+            hashes, doc = _lower_words(data, *word_spans(data, offsets))
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)
+            keys, place = np.unique(hashes, return_inverse=True)
+            # The row without a key counts the documents themselves.
+            columns = [pa.array([*keys.view(np.int64).tolist(), None], pa.int64())]
+            for group in (toxic, ~toxic):
+                found = np.bincount(place, group[doc], minlength=len(keys))
+                columns.append(pa.array(np.append(found, group.sum()).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "toxic", "trusted"])
+
+
+def toxic_words(docs: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, of words that mark toxic documents, and their log-odds against trusted ones."""
+    groups = [ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
+              .withColumn("toxic", F.lit(toxic)) for ids, toxic in ((trusted_ids, False), (toxic_ids, True))]
+    labelled = groups[0].union(groups[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    counts = (docs.join(F.broadcast(labelled), "doc_id").select("text", "toxic")
+              .mapInArrow(_count_documents, "key long, toxic long, trusted long").groupBy("key")
+              .agg(F.sum("toxic").alias("toxic"), F.sum("trusted").alias("trusted"))
+              .where(F.col("key").isNull() | (F.col("toxic") >= MIN_TOXIC_DOCUMENTS))
+              .orderBy(F.col("key").isNotNull(), F.desc("toxic"), "key").limit(MAX_TOXIC_WORDS + 1).toArrow())
+    if len(counts) < 2:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    # The first row holds the numbers of documents.
+    shares = [(n[1:] + 0.5) / (n[0] + 1) for n in (counts["toxic"].to_numpy(), counts["trusted"].to_numpy())]
+    odds = np.log(shares[0] / shares[1])
+    keys = counts["key"].fill_null(0).to_numpy()[1:].view(np.uint64)
+    order = np.argsort(keys)
+    order = order[odds[order] > MIN_ODDS]
+    return keys[order], odds[order]
+
+
+def _scorer(weights: np.ndarray, toxic: tuple[np.ndarray, np.ndarray]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield _features(part, weights)
+                yield _features(part, weights, toxic)
     return score
 
 
-def _features(part: pa.RecordBatch, weights: np.ndarray) -> pa.RecordBatch:
+def _features(part: pa.RecordBatch, weights: np.ndarray, toxic: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     n = part.num_rows
     data, offsets = text_bytes(part.column("text"))
     starts, ends, doc = word_spans(data, offsets)
@@ -130,29 +188,38 @@ def _features(part: pa.RecordBatch, weights: np.ndarray) -> pa.RecordBatch:
     buckets, gram_doc = _ngrams(hashes, doc)
     n_grams = np.bincount(gram_doc, minlength=n)
     score = np.bincount(gram_doc, weights[buckets], minlength=n) / np.maximum(n_grams, 1)
+    toxicity = np.zeros(n)
+    if len(toxic[0]):
+        found, found_doc = _lower_words(data, starts, ends, doc)
+        places = np.minimum(np.searchsorted(toxic[0], found), len(toxic[0]) - 1)
+        toxicity = np.bincount(found_doc, np.where(toxic[0][places] == found, toxic[1][places], 0), minlength=n)
     counts = (n_words, word_chars, per_text(_SYMBOLS[data], offsets), n_dup_lines, n_repeat_words)
     return pa.RecordBatch.from_arrays(
-        [part.column("row"), part.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in counts), pa.array(score)],
-        names=["row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"])
+        [part.column("row"), part.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in counts), pa.array(score), pa.array(toxicity)],
+        names=["row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "toxicity"])
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD, min_words: int = 10,
-          max_repeat_percent: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its counts, score, ``base_failed`` and ``kept``.
+          max_repeat_percent: int = 20, id_col: str = "doc_id", text_col: str = "text",
+          toxic_ids: DataFrame | None = None) -> DataFrame:
+    """One row per document: its counts, score, ``toxicity``, ``base_failed`` and ``kept``.
 
+    ``toxic_ids`` has a column ``doc_id``; without it no document counts as toxic.
     A null or empty text has no words and fails. Repeated rows are judged alike.
     """
     rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-    scored = rows.mapInArrow(_scorer(ngram_weights(rows, trusted_ids)), SCORE_SCHEMA)
+    toxic = (np.zeros(0, np.uint64), np.zeros(0)) if toxic_ids is None else toxic_words(rows, trusted_ids, toxic_ids)
+    scored = rows.mapInArrow(_scorer(ngram_weights(rows, trusted_ids), toxic), SCORE_SCHEMA)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
+    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold) & (F.col("toxicity") < TOXIC))
 
 
-def keep_good(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
+              toxic_ids: DataFrame | None = None) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
     ``docs`` must return its rows in the same order when read again, as a stored table does.
     """
-    failed = judge(docs, trusted_ids, threshold).where("not kept").select(F.col("row").alias("_failed_row"))
+    failed = judge(docs, trusted_ids, threshold, toxic_ids=toxic_ids).where("not kept").select(F.col("row").alias("_failed_row"))
     return (docs.withColumn("_failed_row", F.monotonically_increasing_id())
             .join(failed, "_failed_row", "left_anti").drop("_failed_row"))

@@ -15,7 +15,7 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and whether it reads like the documents labelled good."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0")
-    return quality.judge(documents(spark, base_dir), good).select(
+    return quality.judge(documents(spark, base_dir), good, toxic_ids=labels.where("toxic = 1")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
