@@ -13,7 +13,7 @@ import socket
 import uuid
 from typing import Callable, Iterable, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class LineConnection(Protocol):
@@ -22,7 +22,7 @@ class LineConnection(Protocol):
     def abort(self) -> None: ...
 
 
-def _filesystem(folder: str):
+def filesystem(folder: str):
     """The pyarrow filesystem and path for a folder given as a path or a URI."""
     from pyarrow import fs
     if folder.startswith("file:"):
@@ -32,6 +32,12 @@ def _filesystem(folder: str):
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI: one without a scheme is meant in Spark's default file system, not on a task's own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 class FolderLines:
     """Factory of per-task files ``part-<partition>-<epoch>.txt`` in ``folder``.
 
@@ -54,7 +60,7 @@ class FolderLines:
 
 class _FileConnection:
     def __init__(self, folder: str, partition_id: int, epoch_id: int):
-        self.fs, base = _filesystem(folder)
+        self.fs, base = filesystem(folder)
         self.fs.create_dir(base, recursive=True)
         name = f"part-{partition_id:05d}-{epoch_id}.txt"
         self.final = f"{base}/{name}"
