@@ -7,8 +7,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact_dedup, line_dedup, lm_scoring, packing, pii, quality, sharding, simhash, substring_dedup
+from keyflow.llm import bpe, exact_dedup, line_dedup, lm_scoring, packing, pii, quality, sharding, simhash, substring_dedup, warc
 from keyflow.llm.tables import documents
+from keyflow.session import run_folder
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,3 +81,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return substring_dedup.drop_copied_passages(
         documents(spark, base_dir), finish=lambda rest: hashlib.sha256(rest).hexdigest(), kept_type="string",
     ).withColumnRenamed("kept", "kept_sha256")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page: its record in the archives written from ``pages``, and the page whose payload it shares, if any."""
+    folder = f"{run_folder(spark, 'archived_pages')}/warc"
+    warc.write_archives(spark.read.parquet(f"{base_dir}/pages.parquet"), folder, date="2024-01-01T00:00:00Z")
+    found = warc.read_archives(spark, folder)
+    page = "cast(substring_index({}, ':', -1) as long)"
+    return found.select(F.expr(page.format("record_id")).alias("page_id"), "payload_bytes",
+                        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
+                        F.expr(page.format("refers_to")).alias("refers_to"))
