@@ -60,9 +60,9 @@ def test_gate_extends_never_shortens(spark):
 def test_sustained_rise_example(spark):
     r = readings_df(spark, [(0, 1), (100, 2), (500, 3), (1200, 4), (1500, 4), (2000, 5)])
     found, side = alerts.sustained_rise(r, 1000)
-    got = sorted(int(x.alert_time.timestamp() * 1000) - T0 for x in found.collect())
+    got = sorted(round(x.alert_time.timestamp() * 1000) - T0 for x in found.collect())
     assert got == [1100, 3000]
-    side_ms = sorted(int(x.event_time.timestamp() * 1000) - T0 for x in side.collect())
+    side_ms = sorted(round(x.event_time.timestamp() * 1000) - T0 for x in side.collect())
     assert side_ms == [0, 1500]
 
 
@@ -70,7 +70,7 @@ def test_session_window_touching_spans_merge(spark):
     r = readings_df(spark, [(0, 1), (3_600_000, 3), (7_200_001, 5)])
     s = windows.session_stats(r, ["device_id"], "event_time", 3_600_000, ["reading_id"],
                               F.timestamp_millis)
-    got = sorted((int(x.session_start.timestamp() * 1000) - T0, int(x.session_end.timestamp() * 1000)
+    got = sorted((round(x.session_start.timestamp() * 1000) - T0, round(x.session_end.timestamp() * 1000)
                   - T0, x.n) for x in s.collect())
     assert got == [(0, 7_200_000, 2), (7_200_001, 10_800_001, 1)]
 
@@ -80,7 +80,7 @@ def test_early_results_ticks(spark):
     r = spark.createDataFrame([("d", 1500, 1.0), ("d", 3000, 2.0)],
                               "device_id string, event_time long, temp double")
     out = windows.early_results(r, ["device_id"], "event_time", 5000, 1000)
-    got = sorted((int(x.tick_time.timestamp() * 1000), x.n, x.is_final) for x in out.collect())
+    got = sorted((round(x.tick_time.timestamp() * 1000), x.n, x.is_final) for x in out.collect())
     assert got == [(2000, 1, False), (3000, 1, False), (4000, 2, False), (5000, 2, True)]
 
 
@@ -89,7 +89,7 @@ def test_offset_window_before_epoch(spark):
                               "device_id string, event_time long, temp double")
     out = windows.window_stats(r.withColumn("ts", F.timestamp_millis("event_time")), ["device_id"],
                                "ts", 1_000_000, offset_ms=1_500_000, stats=("n",))
-    got = sorted((int(x.window_start.timestamp() * 1000), x.n) for x in out.collect())
+    got = sorted((round(x.window_start.timestamp() * 1000), x.n) for x in out.collect())
     assert got == [(-500_000, 2), (500_000, 1)]
 
 
@@ -179,7 +179,7 @@ def test_window_evict_keep_last(spark):
     df = spark.createDataFrame([(k, t, v, i) for i, (k, t, v) in enumerate(rows)],
                                "device_id string, event_time long, temp double, reading_id long")
     out = windows.window_evict(df, ["device_id"], "event_time", "reading_id", 10_000, keep_last=2)
-    got = sorted((int(r.window_start.timestamp() * 1000), r.n, r.min_temp, r.max_temp, r.n_evicted)
+    got = sorted((round(r.window_start.timestamp() * 1000), r.n, r.min_temp, r.max_temp, r.n_evicted)
                  for r in out.collect())
     assert got == [(0, 2, 3.0, 4.0, 3), (20_000, 1, 9.0, 9.0, 0)]
 
@@ -189,7 +189,7 @@ def test_buckets_floor_before_the_epoch(spark):
     df = spark.createDataFrame([("d", -1, 1.0), ("d", -30_000, 2.0), ("d", 0, 3.0)],
                                "device_id string, event_time long, temp double")
     out = windows.bucket_stats(df, ["device_id"], "event_time", lambda t: floor_ms(t, 30_000), 30_000)
-    got = sorted((int(r.bucket_start.timestamp() * 1000), r.n) for r in out.collect())
+    got = sorted((round(r.bucket_start.timestamp() * 1000), r.n) for r in out.collect())
     assert got == [(-30_000, 2), (0, 1)]
 
 

@@ -77,7 +77,7 @@ def test_sustained_rise_model(spark, rows):
         if pending is not None:
             want.append((d, pending))
     found, _ = alerts.sustained_rise(_frame(spark, rows), 1000, rows_per_chunk=3)
-    got = sorted((r.device_id, int(r.alert_time.timestamp() * 1000)) for r in found.collect())
+    got = sorted((r.device_id, round(r.alert_time.timestamp() * 1000)) for r in found.collect())
     assert got == sorted(want)
 
 

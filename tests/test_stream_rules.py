@@ -79,5 +79,5 @@ def test_sustained_rise_stream_fires_timers_across_batches(spark, sf0001):
     out = _run(spark, rules.run_rule(stream, rules.SustainedRise(1000)))
     got = sorted((x.device_id, x.event_time) for x in out.collect())
     found, _ = alerts.sustained_rise(read_table(spark, sf0001, "readings"), 1000)
-    want = sorted((x.device_id, int(x.alert_time.timestamp() * 1000)) for x in found.collect())
+    want = sorted((x.device_id, round(x.alert_time.timestamp() * 1000)) for x in found.collect())
     assert got == want and got

@@ -29,7 +29,7 @@ CASES = [
 def test_payload_rules(spark):
     rows = [("t", 0, i, None, v, None) for i, (v, _) in enumerate(CASES)]
     parsed = parse_reading_payloads(spark.createDataFrame(rows, TOPIC_RECORDS)).cache()
-    good = {r.record_offset: (r.device_id, r.temp, int(r.event_time.timestamp() * 1000))
+    good = {r.record_offset: (r.device_id, r.temp, round(r.event_time.timestamp() * 1000))
             for r in good_readings(parsed).collect()}
     bad = {r.record_offset: r.reason for r in bad_records(parsed).collect()}
     for i, (_, want) in enumerate(CASES):
