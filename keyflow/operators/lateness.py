@@ -125,6 +125,27 @@ def late_window_side_output(readings: DataFrame, size_ms: int = MS_PER_HOUR,
     return on_time, late
 
 
+def window_corrections(readings: DataFrame, size_ms: int = MS_PER_HOUR, chunk: int = OFFSETS_PER_CHUNK) -> DataFrame:
+    """Each device window's result when it closed, and with the readings that came later.
+
+    A reading counts once, as it first arrived, and is late under the rule of
+    ``late_window_side_output``. Returns ``device_id, window_start, n_first,
+    avg_first, n_corrected, avg_corrected``; windows without late readings have
+    two equal results.
+    """
+    audited = _scan_arrivals(readings, [Scan("_m", "max", F.col("event_time"), inclusive=False)], chunk)
+    start = floor_ms(F.col("event_time"), size_ms)
+    on_time = F.coalesce(start + F.lit(size_ms) > F.col("_m"), F.lit(True))
+    arrival = F.struct("arrival_ts", "src_partition", "src_offset")
+    once = (audited.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull()).groupBy("reading_id")
+            .agg(F.min_by(F.struct("device_id", "temp", start.alias("start"), on_time.alias("on_time")), arrival).alias("r"))
+            .select("r.*"))
+    first = F.when(F.col("on_time"), F.col("temp"))
+    return (once.groupBy("device_id", ms_to_ts("start").alias("window_start"))
+            .agg(F.count(first).alias("n_first"), F.avg(first).alias("avg_first"),
+                 F.count("*").alias("n_corrected"), F.avg("temp").alias("avg_corrected")))
+
+
 def copy_audit(readings: DataFrame) -> DataFrame:
     """Delivery copies per source partition and UTC arrival hour.
 

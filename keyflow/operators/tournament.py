@@ -171,3 +171,39 @@ def next_fixture(logs: DataFrame, rosters: DataFrame) -> DataFrame:
     """Per tournament, the unplayed team with the smallest number; none when all are played."""
     return (unplayed_teams(logs, rosters).groupBy("tournament_id")
             .agg(F.min("team_no").alias("team_no"), F.min_by("team", "team_no").alias("team")))
+
+
+def fixture_plan(logs: DataFrame, rosters: DataFrame) -> DataFrame:
+    """All remaining rounds: ``tournament_id, round_no, team_no, team``, players fielded as evenly as can be.
+
+    A player's load is the number of valid matches that name the player. Each
+    round fields the unplayed team whose members have the smallest load
+    together (then the smallest number), which adds 1 to the load of each. The
+    rounds of a tournament follow from each other, so they are folded over its
+    row; tournaments are independent.
+    """
+    named = (checked_matches(logs, rosters).where("is_valid")
+             .select("tournament_id", F.explode(F.array_distinct("names")).alias("player"))
+             .groupBy("tournament_id", "player").agg(F.count("*").alias("load")))
+    loads = named.groupBy("tournament_id").agg(F.map_from_entries(F.collect_list(F.struct("player", "load"))).alias("loads"))
+    left = unplayed_teams(logs, rosters).groupBy("tournament_id").agg(F.collect_list(F.struct("team_no", "team")).alias("teams"))
+    start = roster_players(rosters).join(left, "tournament_id").join(loads, "tournament_id", "left").select(
+        "tournament_id", "players", "teams",
+        F.transform("players", lambda p: F.coalesce(F.try_element_at("loads", p), F.lit(0).cast("long"))).alias("loads"))
+
+    def next_round(state: Column, _: Column) -> Column:
+        def load(team: Column) -> Column:
+            return F.aggregate(team["team"], F.lit(0).cast("long"),
+                               lambda total, p: total + F.element_at(state["loads"], F.array_position("players", p).cast("int")))
+
+        best = F.array_min(F.transform(state["left"], lambda t: F.struct(load(t).alias("load"), t["team_no"].alias("team_no"), t["team"].alias("team"))))
+        # The choice is made once and kept in an array of one, from which the new state is built.
+        return F.element_at(F.transform(F.array(best), lambda b: F.struct(
+            F.filter(state["left"], lambda t: t["team_no"] != b["team_no"]).alias("left"),
+            F.zip_with("players", state["loads"], lambda p, n: n + F.array_contains(b["team"], p).cast("long")).alias("loads"),
+            F.concat(state["plan"], F.array(F.struct(b["team_no"].alias("team_no"), b["team"].alias("team")))).alias("plan"))), 1)
+
+    first = F.struct(F.col("teams").alias("left"), "loads", F.slice("teams", 1, 0).alias("plan"))
+    rounds = F.aggregate("teams", first, next_round, lambda state: state["plan"])
+    return (start.select("tournament_id", F.posexplode(rounds).alias("p", "t"))
+            .select("tournament_id", (F.col("p") + 1).cast("int").alias("round_no"), "t.team_no", "t.team"))

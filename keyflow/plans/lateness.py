@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyflow.functions.time import utc_day_of_ts
 from keyflow.operators import lateness
+from keyflow.session import run_folder
+from keyflow.sinks.keyed_table import KeyedTable
 from keyflow.sinks.tables import write_beside
 from keyflow.sources.tables import read_table
 
@@ -111,6 +114,39 @@ FROM w WHERE device_id IS NOT NULL AND temp IS NOT NULL AND we <= mx
 """
 
 
+def late_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly device averages that late readings changed: the first result and the corrected one.
+
+    Both go to a results table, ``hourly_averages`` in the run's folder: first
+    what each window gave when it closed, then corrections in place of the
+    windows they change. Days without corrections keep their files.
+    """
+    run = run_folder(spark, "late_window_corrections")
+    lateness.window_corrections(read_table(spark, base_dir, "readings")).write.parquet(f"{run}/both_results")
+    both = spark.read.parquet(f"{run}/both_results")
+    changed = both.where("n_corrected > n_first")
+    table = hourly_averages(spark, f"{run}/hourly_averages")
+    table.merge(both.where("n_first > 0").selectExpr("device_id", "window_start", "n_first as n", "avg_first as avg_temp"))
+    table.merge(changed.selectExpr("device_id", "window_start", "n_corrected as n", "avg_corrected as avg_temp"))
+    return changed
+
+
+def hourly_averages(spark: SparkSession, folder: str) -> KeyedTable:
+    """The results table of ``late_window_corrections``, in a part per UTC day; the result of more readings wins."""
+    return KeyedTable(spark, folder, ["device_id", "window_start"], ["n"], part=utc_day_of_ts("window_start"))
+
+
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH {ARRIVALS_CTE},
+w AS (SELECT *, event_time - (event_time % 3600000 + 3600000) % 3600000 AS ws FROM m),
+o AS (SELECT DISTINCT ON (reading_id) *, coalesce(ws + 3600000 <= mx, false) AS late FROM w
+      WHERE device_id IS NOT NULL AND temp IS NOT NULL ORDER BY reading_id, arrival_ts, src_partition, src_offset)
+SELECT device_id, make_timestamp(ws * 1000) AS window_start, count(*) FILTER (WHERE NOT late) AS n_first,
+       avg(temp) FILTER (WHERE NOT late) AS avg_first, count(*) AS n_corrected, avg(temp) AS avg_corrected
+FROM o GROUP BY 1, 2 HAVING bool_or(late)
+"""
+
+
 def feed_copy_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source partition and arrival hour: rows delivered, re-read copies and resent readings."""
     return lateness.copy_audit(read_table(spark, base_dir, "readings"))

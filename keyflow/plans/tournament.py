@@ -157,3 +157,9 @@ NEXT_FIXTURE_SQL = f"""
 WITH {UNPLAYED_CTE}
 SELECT tournament_id, min(team_no) AS team_no, arg_min(team, team_no) AS team FROM un GROUP BY 1
 """
+
+
+def fixture_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tournament, all remaining rounds, planned so that its players are fielded evenly."""
+    logs, rosters = _inputs(spark, base_dir)
+    return tournament.fixture_plan(logs, rosters)

@@ -20,6 +20,8 @@ JOBS = [
      lateness.LATE_RATE_PER_PARTITION_HOUR_SQL),
     ("late_readings_side_output", lateness.late_readings_side_output,
      lateness.LATE_READINGS_SIDE_OUTPUT_SQL),
+    ("late_window_corrections", lateness.late_window_corrections,
+     lateness.LATE_WINDOW_CORRECTIONS_SQL),
     ("feed_copy_audit", lateness.feed_copy_audit, lateness.FEED_COPY_AUDIT_SQL),
 ]
 

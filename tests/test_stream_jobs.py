@@ -59,7 +59,7 @@ def test_stream_window_stats_agree_with_batch_for_on_time_rows(spark, sf0001):
 
 def test_keyed_process_timers_against_python(spark, sf0001):
     out = streams.keyed_process_timers(spark, sf0001)
-    got = sorted((r.device_id, int(r.last_reading.timestamp() * 1000), int(r.silent_at.timestamp() * 1000))
+    got = sorted((r.device_id, round(r.last_reading.timestamp() * 1000), round(r.silent_at.timestamp() * 1000))
                  for r in out.collect())
     rows = duck(sf0001).execute(
         "SELECT device_id, any_value(event_time) FROM readings WHERE device_id IS NOT NULL AND "

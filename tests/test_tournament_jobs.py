@@ -6,7 +6,7 @@ import pytest
 
 from keyflow.operators import tournament as t
 from keyflow.plans import tournament
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 JOBS = [
     ("parse_match_log", tournament.parse_match_log, tournament.PARSE_MATCH_LOG_SQL),
@@ -65,3 +65,24 @@ def test_parse_edge_cases(spark):
         (1, 4, ["A", "B", "C"], "+2", 2), (1, 5, ["A", "B", "C"], " 1", None),
         (1, 6, ["A", "B", "C"], None, 0), (3, 1, ["A", "B", "C"], None, 0),
         (4, 1, ["A", "B", "C"], "99999999999", None), (5, 1, ["A", "B", "C", "D"], "", None)]
+
+
+def test_fixture_plan_against_a_plain_loop(spark, sf001, odd):
+    for base in (sf001, odd):
+        con = duck(base)
+        loads, left, rosters = {}, {}, {}
+        for t, player, n in con.execute(f"""WITH {tournament.PARSED_CTE}, named AS (
+                SELECT tournament_id, unnest(list_distinct(names)) AS player FROM chk WHERE is_valid)
+                SELECT tournament_id, player, count(*) FROM named GROUP BY 1, 2""").fetchall():
+            loads[t, player] = n
+        for t, number, team in con.execute(tournament.UNPLAYED_TEAMS_SQL).fetchall():
+            left.setdefault(t, {})[number] = team
+        want = set()
+        for t, teams in left.items():
+            for round_no in range(1, len(teams) + 1):
+                number = min(teams, key=lambda k: (sum(loads.get((t, p), 0) for p in teams[k]), k))
+                want.add((t, round_no, number, tuple(teams[number])))
+                for p in teams.pop(number):
+                    loads[t, p] = loads.get((t, p), 0) + 1
+        got = [(r.tournament_id, r.round_no, r.team_no, tuple(r.team)) for r in tournament.fixture_plan(spark, base).collect()]
+        assert len(got) == len(want) and set(got) == want and want
