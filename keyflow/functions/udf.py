@@ -1,4 +1,4 @@
-"""The Python function surface: rich maps, bounded async calls and keyed processors.
+"""The Python function surface: rich maps, bounded async calls, custom aggregates and whole windows.
 
 These run caller code inside Spark tasks over Arrow batches
 (``mapInPandas`` / ``applyInPandas``); use them when built-in column
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import time
-from dataclasses import dataclass, field
 from typing import Any, Callable, Iterator
 
 import pandas as pd
@@ -111,81 +110,6 @@ def async_map(df: DataFrame, call: Callable[[Any], Any], in_col: str, key_col: s
     return df.mapInPandas(run, schema)
 
 
-@dataclass
-class Timers:
-    """Timers of one key: ``register(ts)`` and ``delete(ts)``; one firing per distinct time."""
-
-    due: set = field(default_factory=set)
-
-    def register(self, ts: int) -> None:
-        self.due.add(int(ts))
-
-    def delete(self, ts: int) -> None:
-        self.due.discard(int(ts))
-
-
-class KeyedProcessor:
-    """Caller logic per key: rows in order, timers on a caller-chosen time column.
-
-    ``on_row(key, row, state, timers)`` and ``on_timer(key, ts, state, timers)``
-    return lists of output tuples.  ``state`` is a dict kept per key.
-    """
-
-    def on_row(self, key, row, state: dict, timers: Timers) -> list[tuple]:
-        return []
-
-    def on_timer(self, key, ts: int, state: dict, timers: Timers) -> list[tuple]:
-        return []
-
-
-def keyed_process(df: DataFrame, key: str, time_col: str, order: list[str], proc: KeyedProcessor,
-                  schema: str) -> DataFrame:
-    """Run a ``KeyedProcessor`` over each key's rows in ``order`` (batch form).
-
-    A timer due at ``T`` fires before any row with ``time_col >= T``; timers
-    still pending after a key's last row fire then, in time order.
-
-    Rows are hash-partitioned by key and sorted within each partition by key
-    and ``order``; each partition then streams through the processor in
-    Arrow batches, with the key's state carried from batch to batch and
-    reset when the key changes.  Memory per task is one batch plus one
-    key's state, however many rows a key has.
-    """
-    columns = [c.strip().split()[0] for c in schema.split(",")]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, timers = None, {}, Timers()
-        started = False
-
-        def fire_until(limit, out):
-            while timers.due:
-                t = min(timers.due)
-                if limit is not None and t > limit:
-                    return
-                timers.due.discard(t)
-                out.extend(proc.on_timer(current, t, state, timers))
-
-        for pdf in batches:
-            out: list[tuple] = []
-            for row in pdf.itertuples(index=False):
-                k = getattr(row, key)
-                k = None if k is None or (isinstance(k, float) and pd.isna(k)) else k
-                if not started or k != current:
-                    if started:
-                        fire_until(None, out)
-                    current, state, timers, started = k, {}, Timers(), True
-                fire_until(getattr(row, time_col), out)
-                out.extend(proc.on_row(current, row, state, timers))
-            yield pd.DataFrame.from_records(out, columns=columns)
-        if started:
-            out = []
-            fire_until(None, out)
-            yield pd.DataFrame.from_records(out, columns=columns)
-
-    ordered = df.repartition(key).sortWithinPartitions(key, *order)
-    return ordered.mapInPandas(run, schema)
-
-
 class Accumulator:
     """A mergeable custom aggregate: ``create``, ``add`` (a batch of values), ``merge``, ``result``.
 

@@ -126,14 +126,16 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
 
 
 def replay_table(spark: SparkSession, base_dir: str, name: str, order: list[str], folder: str,
-                 splits_per_batch: int = 64) -> Iterator[DataFrame]:
+                 splits_per_batch: int = 8, end: dict | None = None) -> Iterator[DataFrame]:
     """Streams over one feed table that together give its rows in the order of the columns ``order``.
 
     A file source takes files by modification time, whatever rows they hold.
     So the rows are first sorted into a copy below ``folder``, from which a
     feed grows by up to ``splits_per_batch`` scan splits at a time. Each stream
     is one more micro-batch of that feed: run it to its end before taking the
-    next, always with the same checkpoint.
+    next, always with the same checkpoint. Rows that agree in ``order`` are never
+    dealt to two batches. ``end`` is a row to add in a batch of its own at the
+    end, such as one with a late time that closes what is still open.
     """
     table = read_table(spark, base_dir, name)
     splits = max(1, table.rdd.getNumPartitions())
@@ -144,6 +146,9 @@ def replay_table(spark: SparkSession, base_dir: str, name: str, order: list[str]
     for (batch,) in rows.select("_batch").distinct().orderBy("_batch").collect():
         rows.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(table_path(f"{folder}/feed", name))
         yield read_table_stream(spark, f"{folder}/feed", name, max_files_per_trigger=None)
+    if end is not None:
+        spark.createDataFrame([end], table.schema).write.mode("append").parquet(table_path(f"{folder}/feed", name))
+        yield read_table_stream(spark, f"{folder}/feed", name, max_files_per_trigger=None)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -1,77 +1,108 @@
-"""Caller-defined keyed logic with state and event-time timers on a stream.
+"""Caller logic per key on a stream, with state and an event-time timer that Spark keeps.
 
-``keyed_process_stream`` runs a ``KeyedProcessor`` (see
-``keyflow.functions.udf``) with ``applyInPandasWithState``.  A key's state
-and its pending timers live in the state store between micro-batches.
-Within a batch, rows are taken in order and timers due at or before a row's
-time fire first; timers still pending fire once the watermark passes them.
+A ``KeyedProcessor`` says what to do with a row and what to do when a key has been
+due for a while. Spark's ``transformWithState`` holds what it keeps per key, and its
+timer, in a RocksDB state store below the query's checkpoint, so both survive
+restarts and need not fit in memory.
 """
 
 from __future__ import annotations
 
-import pickle
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
-from keyflow.functions.udf import KeyedProcessor, Timers
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Epoch milliseconds that a pandas timestamp can hold: the years 1678 to 2261.
+PANDAS_MS = (-9_214_560_000_000, 9_214_646_400_000)
 
-STATE_SCHEMA = "blob binary"
 
+class KeyedProcessor:
+    """What to do for a key's rows, in order, and when nothing comes in time.
 
-def _run(key_col: str, time_col: str, order: list[str], proc: KeyedProcessor, columns: list[str]):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        user_state, due = pickle.loads(state.get[0]) if state.exists else ({}, set())
-        timers = Timers(set(due))
-        out: list[tuple] = []
+    ``kept`` is a dict of the fields that ``state`` names (a schema in DDL); what
+    the methods leave in it is there again for the key's next row. A key whose
+    ``kept`` is empty takes no space. ``on_row`` and ``on_time`` return lists of
+    output tuples.
+    """
 
-        def fire_until(limit):
-            while timers.due:
-                t = min(timers.due)
-                if t > limit:
-                    return
-                timers.due.discard(t)
-                out.extend(proc.on_timer(k, t, user_state, timers))
+    state: str
 
-        if state.hasTimedOut:
-            fire_until(state.getCurrentWatermarkMs())
-        else:
-            frames = [p for p in pdfs if len(p)]
-            if frames:
-                rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-                for row in rows.itertuples(index=False):
-                    fire_until(getattr(row, time_col))
-                    out.extend(proc.on_row(k, row, user_state, timers))
-        if user_state or timers.due:
-            state.update((pickle.dumps((user_state, timers.due)),))
-            if timers.due:
-                floor = state.getCurrentWatermarkMs() + 1
-                state.setTimeoutTimestamp(max(min(timers.due), floor))
+    def on_row(self, key, row, kept: dict) -> list[tuple]:
+        return []
+
+    def due(self, kept: dict) -> int | None:
+        """The time, in epoch ms, at which ``on_time`` is to run unless a row changes it before."""
+        return None
+
+    def on_time(self, key, ts: int, kept: dict) -> list[tuple]:
+        """Called when event time has reached ``due``; must change what ``due`` returns."""
+        return []
+
+
+class _WithState(StatefulProcessor):
+    def __init__(self, proc: KeyedProcessor, time_col: str, order: list[str], schema: str):
+        self.proc, self.time_col, self.order = proc, time_col, order
+        self.columns, self.fields = ([f.name for f in T.StructType.fromDDL(ddl)] for ddl in (schema, proc.state))
+
+    def init(self, handle) -> None:
+        self.handle, self.state = handle, handle.getValueState("kept", self.proc.state)
+
+    def close(self) -> None:
+        pass
+
+    def _kept(self) -> dict:
+        values = self.state.get() if self.state.exists() else ()
+        return {name: value for name, value in zip(self.fields, values) if value is not None}
+
+    def _keep(self, kept: dict, timer: int | None) -> None:
+        if kept:
+            self.state.update(tuple(kept.get(name) for name in self.fields))
         else:
-            state.remove()
-        yield pd.DataFrame.from_records(out, columns=columns)
-    return step
+            self.state.clear()
+        due = self.proc.due(kept)
+        if due != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if due is not None:
+                self.handle.registerTimer(due)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        kept, out = self._kept(), []
+        timer = self.proc.due(kept)
+        for row in pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable").itertuples(index=False):
+            # Spark looks at timers between micro-batches; within one, a later row shows that the time has come.
+            while (due := self.proc.due(kept)) is not None and due <= getattr(row, self.time_col):
+                out.extend(self.proc.on_time(key[0], due, kept))
+            out.extend(self.proc.on_row(key[0], row, kept))
+        self._keep(kept, timer)
+        yield pd.DataFrame.from_records(out, columns=self.columns)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        kept, ts = self._kept(), expiredTimerInfo.getExpiryTimeInMs()
+        out = self.proc.on_time(key[0], ts, kept)
+        self._keep(kept, None)
+        yield pd.DataFrame.from_records(out, columns=self.columns)
 
 
-def keyed_process_stream(df: DataFrame, key: str, time_col: str, order: list[str],
-                         proc: KeyedProcessor, schema: str, watermark: str | None = "0 seconds") -> DataFrame:
+def keyed_process_stream(df: DataFrame, key: str, time_col: str, order: list[str], proc: KeyedProcessor, schema: str,
+                         watermark: str | None = "0 seconds") -> DataFrame:
     """Run ``proc`` per key on a stream; ``time_col`` is epoch ms and drives the watermark.
 
-    The watermark needs a timestamp column, which reaches the Python worker
-    too, so event times must lie within pandas' timestamp range (years 1678
-    to 2261); the batch form ``keyed_process`` has no such limit.
-    Spark drops rows behind the watermark. A processor that sets no timers
-    can do without one (``None``) and then sees every row.
+    A key's rows are taken in ``order`` within each micro-batch, which must
+    therefore be small enough for one task to hold those of its busiest key.
+    Spark drops rows behind the watermark. A processor that is never due can do
+    without one (``None``) and then sees every row. With a watermark, rows whose
+    time lies outside the years 1678 to 2261 are left out.
     """
-    columns = [c.strip().split()[0] for c in schema.split(",")]
+    df.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     if watermark is None:
-        return df.groupBy(key).applyInPandasWithState(
-            _run(key, time_col, order, proc, columns), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    staged = df.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", watermark)
-    return staged.groupBy(key).applyInPandasWithState(
-        _run(key, time_col, order, proc, columns), schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        return df.groupBy(key).transformWithStateInPandas(_WithState(proc, time_col, order, schema), schema, "append", "None")
+    timed = (df.where(F.col(time_col).between(*PANDAS_MS)).withColumn("_event_ts", F.timestamp_millis(time_col))
+             .withWatermark("_event_ts", watermark))
+    return timed.groupBy(key).transformWithStateInPandas(_WithState(proc, time_col, order, schema), schema, "append", "eventTime")

@@ -14,8 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.udf import KeyedProcessor
-from keyflow.streaming.process import keyed_process_stream
+from keyflow.streaming.process import KeyedProcessor, keyed_process_stream
 
 ORDER = ["event_time", "kind", "id"]
 ALERT_SCHEMA = "reading_id long, device_id string, event_time long, temp double, diff double"
@@ -39,84 +38,100 @@ class JumpAlerts(KeyedProcessor):
     """Alert when a reading differs from the previous by more than ``threshold``.
 
     With ``ttl_ms`` the previous reading is forgotten after that much event
-    time without readings: a timer frees the state, and the gap is also
-    checked on each reading, so the result does not depend on when timers run.
+    time without readings.
     """
 
+    state = "at long, temp double"
+
     def __init__(self, threshold: float, ttl_ms: int | None = None):
         self.threshold, self.ttl_ms = threshold, ttl_ms
 
-    def on_row(self, key, row, state, timers):
-        out = []
-        prev = state.get("prev")
-        if prev is not None and (self.ttl_ms is None or row.event_time - prev[0] < self.ttl_ms):
-            diff = abs(row.temp - prev[1])
-            if diff > self.threshold:
-                out.append((row.id, key, row.event_time, row.temp, diff))
-        if self.ttl_ms is not None:
-            if prev is not None:
-                timers.delete(prev[0] + self.ttl_ms)
-            timers.register(row.event_time + self.ttl_ms)
-        state["prev"] = (row.event_time, row.temp)
-        return out
-
-    def on_timer(self, key, ts, state, timers):
-        state.pop("prev", None)
+    def on_row(self, key, row, kept):
+        diff = abs(row.temp - kept["temp"]) if kept else 0.0
+        kept.update(at=int(row.event_time), temp=float(row.temp))
+        return [(row.id, key, row.event_time, row.temp, diff)] if diff > self.threshold else []
+
+    def due(self, kept):
+        return kept["at"] + self.ttl_ms if kept and self.ttl_ms is not None else None
+
+    def on_time(self, key, ts, kept):
+        kept.clear()
         return []
 
 
 class DynamicThresholdAlerts(KeyedProcessor):
     """Jump alerts against the device's current rule; control rows set it, 0 deletes it."""
 
-    def on_row(self, key, row, state, timers):
+    state = "temp double, rule double"
+
+    def on_row(self, key, row, kept):
         if row.kind == 0:
-            state["rule"] = None if row.value == 0 else row.value
+            kept.pop("rule", None)
+            if row.value != 0:
+                kept["rule"] = float(row.value)
             return []
-        out = []
-        prev, rule = state.get("prev"), state.get("rule")
-        if prev is not None and rule is not None:
-            diff = abs(row.temp - prev)
-            if diff > rule:
-                out.append((row.id, key, row.event_time, row.temp, diff))
-        state["prev"] = row.temp
-        return out
+        diff = abs(row.temp - kept["temp"]) if "temp" in kept and "rule" in kept else None
+        kept["temp"] = float(row.temp)
+        return [(row.id, key, row.event_time, row.temp, diff)] if diff is not None and diff > kept["rule"] else []
 
 
 class Gate(KeyedProcessor):
     """Forward readings while a switch holds the gate open; switches only extend it."""
 
-    def on_row(self, key, row, state, timers):
+    state = "until double"
+
+    def on_row(self, key, row, kept):
+        until = kept.get("until", -math.inf)
         if row.kind == 0:
             if row.value > 0:
-                state["until"] = max(state.get("until", -math.inf), row.event_time + row.value)
+                kept["until"] = float(max(until, row.event_time + row.value))
             return []
-        if row.event_time < state.get("until", -math.inf):
-            return [(row.id, key, row.event_time, row.temp, 0.0)]
-        return []
+        return [(row.id, key, row.event_time, row.temp, 0.0)] if row.event_time < until else []
 
 
 class SustainedRise(KeyedProcessor):
     """Alert ``hold_ms`` into an unbroken rise; a first, equal or lower reading cancels."""
 
+    state = "temp double, alert_at long"
+
     def __init__(self, hold_ms: int):
         self.hold_ms = hold_ms
 
-    def on_row(self, key, row, state, timers):
-        prev = state.get("prev")
-        if prev is not None and row.temp > prev:
-            if "pending" not in state:
-                state["pending"] = row.event_time + self.hold_ms
-                timers.register(state["pending"])
-        elif "pending" in state:
-            timers.delete(state.pop("pending"))
-        state["prev"] = row.temp
+    def on_row(self, key, row, kept):
+        if "temp" in kept and row.temp > kept["temp"]:
+            kept.setdefault("alert_at", int(row.event_time) + self.hold_ms)
+        else:
+            kept.pop("alert_at", None)
+        kept["temp"] = float(row.temp)
         return []
 
-    def on_timer(self, key, ts, state, timers):
-        state.pop("pending", None)
+    def due(self, kept):
+        return kept.get("alert_at")
+
+    def on_time(self, key, ts, kept):
+        del kept["alert_at"]
         return [(None, key, ts, None, None)]
 
 
+class Silence(KeyedProcessor):
+    """Report a key that has sent nothing for ``gap_ms``: ``(key, last row's time, time of the report)``."""
+
+    state = "last long"
+
+    def __init__(self, gap_ms: int):
+        self.gap_ms = gap_ms
+
+    def on_row(self, key, row, kept):
+        kept["last"] = int(row.event_time)
+        return []
+
+    def due(self, kept):
+        return kept["last"] + self.gap_ms if kept else None
+
+    def on_time(self, key, ts, kept):
+        return [(key, kept.pop("last"), ts)]
+
+
 def run_rule(stream: DataFrame, proc: KeyedProcessor, watermark: str = "0 seconds") -> DataFrame:
     """Run a rule processor per device over a tagged stream (readings and control rows)."""
     return keyed_process_stream(stream, "device_id", "event_time", ORDER, proc, ALERT_SCHEMA,
@@ -136,21 +151,20 @@ class LateWindowRouter(KeyedProcessor):
     ``src_offset`` as the order.
     """
 
+    state = "src_offset long, latest long"
+
     def __init__(self, size_ms: int = 3_600_000):
         self.size_ms = size_ms
 
-    def on_row(self, key, row, state, timers):
-        if row.src_offset <= state.get("offset", -1):
+    def on_row(self, key, row, kept):
+        if row.src_offset <= kept.get("src_offset", -1):
             return []
-        state["offset"] = int(row.src_offset)
-        wm = state.get("max")
-        end = row.event_time - row.event_time % self.size_ms + self.size_ms
-        late = wm is not None and end <= wm
-        state["max"] = row.event_time if wm is None else max(wm, row.event_time)
+        wm, at = kept.get("latest"), int(row.event_time)
+        kept.update(src_offset=int(row.src_offset), latest=at if wm is None else max(wm, at))
         if row.device_id is None or row.temp is None or math.isnan(row.temp):
             return []
-        return [(key, int(row.src_offset), int(row.reading_id), row.device_id, int(row.event_time),
-                 int(end), None if wm is None else int(wm), bool(late))]
+        end = at - at % self.size_ms + self.size_ms
+        return [(key, int(row.src_offset), int(row.reading_id), row.device_id, at, end, wm, wm is not None and end <= wm)]
 
 
 ROUTED_SCHEMA = ("src_offset long, reading_id long, device_id string, event_time long, window_end long, "

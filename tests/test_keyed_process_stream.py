@@ -1,63 +1,30 @@
-"""The keyed processor gives the same rows in batch and on a stream of several micro-batches."""
+"""Timers and state of the keyed processor over several micro-batches and a restart."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
-
-from keyflow.functions.udf import KeyedProcessor, keyed_process
 from keyflow.sources.tables import READINGS
 from keyflow.streaming.process import keyed_process_stream
-
-
-class Silence(KeyedProcessor):
-    """Emit (device, last reading, timer) when a device sends nothing for ``gap`` ms."""
-
-    def __init__(self, gap):
-        self.gap = gap
-
-    def on_row(self, key, row, state, timers):
-        if "timer" in state:
-            timers.delete(state["timer"])
-        state["last"] = int(row.event_time)
-        state["timer"] = state["last"] + self.gap
-        timers.register(state["timer"])
-        return []
-
-    def on_timer(self, key, ts, state, timers):
-        state.pop("timer", None)
-        return [(key, state["last"], ts)]
-
+from keyflow.streaming.rules import Silence
 
 SCHEMA = "device_id string, last_ms long, fired_ms long"
 
 
-def test_stream_timers_match_batch_timers(spark):
-    # Made-up readings in three files: the third moves the watermark far ahead
-    # so every timer of the first two fires.
+def test_timers_run_out_across_batches_and_restarts(spark):
+    # Made-up readings in three files, each a run of its own: the third moves the watermark far
+    # ahead, so every timer of the first two runs out.
     files = [
         [(1, "a", 1.0, 0), (2, "a", 2.0, 500), (3, "b", 1.0, 100)],
         [(4, "a", 3.0, 5_000), (5, "b", 2.0, 1_050), (6, "a", 4.0, 5_900)],
         [(7, "z", 0.0, 100_000)],
     ]
-    feed = tempfile.mkdtemp(prefix="keyflow-feed-")
+    feed, run = tempfile.mkdtemp(prefix="keyflow-feed-"), tempfile.mkdtemp(prefix="keyflow-run-")
     for i, rows in enumerate(files):
         df = spark.createDataFrame([(r, d, t, e, None, 0, r) for r, d, t, e in rows], READINGS)
         df.coalesce(1).write.mode("overwrite").parquet(f"{feed}/f{i}")
-    stream = (spark.readStream.schema(READINGS).option("maxFilesPerTrigger", "1")
-              .option("recursiveFileLookup", "true").parquet(feed))
-    run = tempfile.mkdtemp(prefix="keyflow-run-")
-    out = keyed_process_stream(stream, "device_id", "event_time", ["event_time", "reading_id"],
-                               Silence(1000), SCHEMA)
-    q = (out.writeStream.format("parquet").option("path", f"{run}/o")
-         .option("checkpointLocation", f"{run}/c").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/o").collect())
-
-    batch_in = spark.createDataFrame(
-        [(r, d, t, e, None, 0, r) for rows in files for r, d, t, e in rows], READINGS)
-    want = sorted(tuple(r) for r in keyed_process(
-        batch_in, "device_id", "event_time", ["event_time", "reading_id"], Silence(1000), SCHEMA)
-        .where(F.col("device_id") != "z").collect())
-    assert got == want == [("a", 500, 1500), ("a", 5900, 6900), ("b", 1050, 2050)]
+        stream = spark.readStream.schema(READINGS).option("recursiveFileLookup", "true").parquet(feed)
+        out = keyed_process_stream(stream, "device_id", "event_time", ["event_time", "reading_id"], Silence(1000), SCHEMA)
+        (out.writeStream.format("parquet").option("path", f"{run}/o").option("checkpointLocation", f"{run}/c")
+         .trigger(availableNow=True).start().awaitTermination())
+    assert sorted(map(tuple, spark.read.parquet(f"{run}/o").collect())) == [("a", 500, 1500), ("a", 5900, 6900), ("b", 1050, 2050)]
