@@ -17,8 +17,11 @@ from keyflow.functions.time import (MS_PER_HOUR, floor_ms, ms_to_ts, utc_day_of_
 from keyflow.operators import alerts, dataflow, joins, windows
 from keyflow.operators.clean import (complete_readings, identical_rows_once, threshold_rules,
                                     valid_readings)
+from keyflow.session import run_folder
 from keyflow.sinks.tables import write_beside
-from keyflow.sources.tables import read_table
+from keyflow.sources.tables import read_table, read_table_stream, replay_table
+from keyflow.streaming.ingest import read_thresholds, upsert_thresholds
+from keyflow.streaming.running import read_running, start_running
 
 MINUTES_15 = 15 * 60 * 1000
 
@@ -321,8 +324,12 @@ FROM r
 
 
 def running_high_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each reading above 30 degrees, the device's count of such readings so far."""
-    return alerts.running_high_count(_readings(spark, base_dir), 30.0)
+    """For each reading above 30 degrees, the device's count of such readings so far; counts are kept across restarts."""
+    run = run_folder(spark, "running_high_count")
+    for feed in replay_table(spark, base_dir, "readings", ["event_time", "reading_id"], run, where="temp > 30"):
+        start_running(feed, lambda batch: alerts.running_high_count(batch, 30.0), "n", ["device_id"], ["n"],
+                      f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    return read_running(spark, f"{run}/counts")
 
 
 RUNNING_HIGH_COUNT_SQL = f"""
@@ -559,9 +566,10 @@ def approx_temp_quantiles_per_device_day(spark: SparkSession, base_dir: str) ->
 # --- control streams -------------------------------------------------------
 
 def current_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rules currently in force per device: latest update wins, 0 deletes."""
-    from keyflow.sinks.tables import rules_in_force
-    return rules_in_force(threshold_rules(read_table(spark, base_dir, "threshold_updates")))
+    """Rules currently in force per device, from a table that the stream of updates maintains: the latest wins, 0 deletes."""
+    run = run_folder(spark, "current_thresholds")
+    upsert_thresholds(read_table_stream(spark, base_dir, "threshold_updates"), f"{run}/thresholds", f"{run}/checkpoint").awaitTermination()
+    return read_thresholds(spark, f"{run}/thresholds")
 
 
 CURRENT_THRESHOLDS_SQL = """

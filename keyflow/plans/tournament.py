@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import tournament
+from keyflow.session import run_folder
 from keyflow.sinks.tables import write_beside
-from keyflow.sources.tables import read_table
+from keyflow.sources.tables import read_table, replay_table
+from keyflow.streaming.running import read_running, start_running
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +90,12 @@ FROM rp LEFT JOIN s USING (tournament_id, player)
 
 
 def leaderboard_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Standings emitted after every log, logs applied in arrival order per tournament."""
-    logs, rosters = _inputs(spark, base_dir)
-    return tournament.leaderboard_updates(logs, rosters)
+    """Standings emitted after every log, applied in arrival order; they are kept between logs and across restarts."""
+    run, rosters = run_folder(spark, "leaderboard_update"), read_table(spark, base_dir, "rosters")
+    for feed in replay_table(spark, base_dir, "match_logs", ["logged_at", "log_id"], run):
+        start_running(feed, lambda logs: tournament.leaderboard_updates(logs, rosters), "score", ["tournament_id", "player"],
+                      ["logged_at", "log_id"], f"{run}/standings", f"{run}/checkpoint").awaitTermination()
+    return read_running(spark, f"{run}/standings")
 
 
 LEADERBOARD_UPDATE_SQL = f"""

@@ -17,19 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.sinks.tables import latest_per_key
-
 
 class KeyedTable:
     """``merge`` keeps, per key, the row with the greatest ``version`` columns; ``read`` gives the rows.
 
-    Rows are dealt to ``parts`` parts by a hash of their key, or by the column
+    With ``combine`` instead, rows of one key become one by these aggregates,
+    given for every other column by name. Rows are dealt to ``parts`` parts by a hash of their key, or by the column
     expression ``part``, which must follow from the key (such as a window's day).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], version: list[str], parts: int = 32,
-                 part: Column | None = None):
-        self.spark, self.folder, self.keys, self.version = spark, folder.rstrip("/"), keys, version
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], version: list[str] | None = None,
+                 parts: int = 32, part: Column | None = None, combine: dict[str, Column] | None = None):
+        self.spark, self.folder, self.keys, self.version, self.combine = spark, folder.rstrip("/"), keys, version, combine
         self.part = (F.pmod(F.xxhash64(*keys), F.lit(parts)) if part is None else part).cast("string")
         path = self._path("lists")
         self.fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -73,13 +72,17 @@ class KeyedTable:
         earlier = [n for n in done if n < number]
         listed = self._listed(earlier[-1]) if earlier else {"parts": {}}
         changed = [r[0] for r in rows.select(self.part).distinct().collect()]
-        values = [c for c in rows.columns if c not in self.keys]
+        columns = rows.columns
         if old := [p for p in changed if p in listed["parts"]]:
             rows = rows.unionByName(self._rows(listed, old))
-        kept = latest_per_key(rows, self.keys, F.struct(*self.version), values).select(*rows.columns)
+        if self.combine:
+            kept = rows.groupBy(*self.keys).agg(*(c.alias(name) for name, c in self.combine.items())).select(*columns)
+        else:
+            latest = F.max_by(F.struct(*(c for c in columns if c not in self.keys)), F.struct(*self.version))
+            kept = rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*").select(*columns)
         if changed:
-            (kept.withColumn("_part", self.part).repartition("_part").withColumnRenamed("_part", "part")
-             .write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/g={number}"))
+            # Spark evens out the files: several for a large part, no more than one for a small one.
+            (kept.withColumn("part", self.part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/g={number}"))
         folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         parts = listed["parts"] | {p: f"g={number}/{folder.getPartitionPathString('part', p)}" for p in changed}
         self._write_list(number, {"schema": kept.schema.jsonValue(), "parts": parts})

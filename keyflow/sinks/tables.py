@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.time import ms_to_ts
 from keyflow.session import run_folder
 
 
@@ -33,14 +32,6 @@ def merge_keyed(existing: DataFrame | None, changes: DataFrame, keys: list[str],
     return latest_per_key(rows, keys, F.struct(*version_cols), value_cols)
 
 
-def rules_in_force(updates: DataFrame) -> DataFrame:
-    """Threshold rules in force per device: latest update by (event_time, update_id); 0 deletes."""
-    latest = latest_per_key(updates, ["device_id"], F.struct("event_time", "update_id"),
-                            ["threshold", "update_id", "event_time"])
-    return latest.where(F.col("threshold") != 0).select(
-        "device_id", "threshold", "update_id", ms_to_ts("event_time").alias("updated_at"))
-
-
 def write_beside(df: DataFrame, job: str, name: str) -> str:
     """Write a job's further output to a folder of this run under ``spark.checkpoint.dir``; returns the path."""
     path = f"{run_folder(df.sparkSession, job)}/{name}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,7 +126,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
 
 
 def replay_table(spark: SparkSession, base_dir: str, name: str, order: list[str], folder: str,
-                 splits_per_batch: int = 8, end: dict | None = None) -> Iterator[DataFrame]:
+                 splits_per_batch: int = 8, end: dict | None = None, where: Column | str | None = None) -> Iterator[DataFrame]:
     """Streams over one feed table that together give its rows in the order of the columns ``order``.
 
     A file source takes files by modification time, whatever rows they hold.
@@ -135,15 +135,17 @@ def replay_table(spark: SparkSession, base_dir: str, name: str, order: list[str]
     is one more micro-batch of that feed: run it to its end before taking the
     next, always with the same checkpoint. Rows that agree in ``order`` are never
     dealt to two batches. ``end`` is a row to add in a batch of its own at the
-    end, such as one with a late time that closes what is still open.
+    end, such as one with a late time that closes what is still open. ``where``
+    leaves out rows that the stream's reader has no use for.
     """
     table = read_table(spark, base_dir, name)
     splits = max(1, table.rdd.getNumPartitions())
+    table = table if where is None else table.where(where)
     (table.repartitionByRange(splits, *order)
      .withColumn("_batch", F.floor(F.spark_partition_id() / splits_per_batch))
      .write.partitionBy("_batch").parquet(f"{folder}/sorted"))
     rows = spark.read.schema(table.schema.add("_batch", "long")).parquet(f"{folder}/sorted")
-    for (batch,) in rows.select("_batch").distinct().orderBy("_batch").collect():
+    for (batch,) in rows.select("_batch").distinct().orderBy("_batch").collect() or [(0,)]:
         rows.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(table_path(f"{folder}/feed", name))
         yield read_table_stream(spark, f"{folder}/feed", name, max_files_per_trigger=None)
     if end is not None:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.format import double_text
-from keyflow.functions.time import ms_to_ts
-from keyflow.sinks.tables import latest_per_key
+from keyflow.functions.time import ms_to_ts, utc_day_of_ms
+from keyflow.operators.clean import threshold_rules
+from keyflow.sinks.keyed_table import KeyedTable
 from keyflow.sources.topics import bad_records, good_readings, parse_reading_payloads
+from keyflow.streaming.process import ROCKSDB, STATE_STORE
 
 
 def _start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
@@ -28,16 +30,21 @@ def _start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkp
 
 # --- reading feed to a clean table ---------------------------------------
 
+def _clean_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """One row per reading, in a part per day of event time, so that a copy touches only its own day."""
+    whole = {c: F.first(c) for c in ("device_id", "temp", "event_time")}
+    return KeyedTable(spark, table_dir, ["reading_id"], part=utc_day_of_ms("event_time"),
+                      combine=whole | {"arrival_ts": F.min("arrival_ts"), "n_copies": F.sum("n_copies")})
+
+
 def _ingest_batch(table_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         complete = (F.col("device_id").isNotNull() & F.col("temp").isNotNull()
                     & F.col("event_time").isNotNull())
-        (batch.where(complete).groupBy("reading_id")
-         .agg(F.first("device_id").alias("device_id"), F.first("temp").alias("temp"),
-              F.first("event_time").alias("event_time"), F.min("arrival_ts").alias("arrival_ts"),
-              F.count(F.lit(1)).alias("n_copies"))
-         .write.mode("overwrite").parquet(f"{table_dir}/parts/batch_id={batch_id}"))
+        arrived = batch.where(complete).select("reading_id", "device_id", "temp", "event_time", "arrival_ts",
+                                               F.lit(1).cast("long").alias("n_copies"))
+        _clean_table(batch.sparkSession, table_dir).merge(arrived, batch_id)
         reason = (F.when(F.col("device_id").isNull(), F.lit("missing device_id"))
                   .when(F.col("temp").isNull(), F.lit("missing temp"))
                   .otherwise(F.lit("missing event_time")))
@@ -51,22 +58,16 @@ def ingest_readings(stream: DataFrame, table_dir: str, quarantine_dir: str, chec
                     available_now: bool = True) -> StreamingQuery:
     """Load the raw feed into a clean table, incomplete rows quarantined with a reason.
 
-    Each micro-batch writes its per-reading summary (first arrival, copies)
-    to ``table_dir/parts/batch_id=<n>``; ``read_clean_readings`` merges the
-    parts.  Restarting from ``checkpoint`` resumes after the last committed
-    batch, and a replayed batch overwrites its own part.
+    Each micro-batch is merged into the table once: copies of a reading become
+    one row with the first arrival and their number. Restarting from
+    ``checkpoint`` resumes after the last committed batch.
     """
     return _start(stream, _ingest_batch(table_dir, quarantine_dir), checkpoint, available_now)
 
 
 def read_clean_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean table: one row per reading with earliest arrival and total copies."""
-    parts = spark.read.parquet(f"{table_dir}/parts")
-    return (parts.groupBy("reading_id")
-            .agg(F.first("device_id").alias("device_id"), F.first("temp").alias("temp"),
-                 ms_to_ts(F.first("event_time")).alias("event_time"),
-                 F.min("arrival_ts").alias("arrival_ts"),
-                 F.sum("n_copies").cast("long").alias("n_copies")))
+    return _clean_table(spark, table_dir).read().withColumn("event_time", ms_to_ts("event_time"))
 
 
 # --- topic records to parsed readings -------------------------------------
@@ -133,8 +134,9 @@ def write_reading_lines(stream: DataFrame, folder: str, checkpoint: str,
     only after they are complete; readers that go through Spark see
     committed files only, files of aborted attempts are ignored, and a
     restart replays uncommitted batches into the same log entry.  Copies of
-    a reading are dropped with keyed streaming state.
+    a reading are dropped with keyed streaming state, which stays on disk.
     """
+    stream.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     lines = (stream.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
              .dropDuplicates(["reading_id"]).select(reading_line().alias("value")))
     w = (lines.writeStream.format("text").option("path", folder)
@@ -148,17 +150,15 @@ def write_reading_lines(stream: DataFrame, folder: str, checkpoint: str,
 ARRIVAL_VERSION = ["arrival_ts", "src_partition", "src_offset"]
 
 
+def _temperatures(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, ["sensor"], ARRIVAL_VERSION)
+
+
 def _upsert_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
-        latest = latest_per_key(rows.withColumnRenamed("device_id", "sensor"), ["sensor"],
-                                F.struct(*ARRIVAL_VERSION), ["temp", *ARRIVAL_VERSION])
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{table_dir}/g={batch_id - 1}")
-            latest = latest_per_key(prev.unionByName(latest), ["sensor"],
-                                    F.struct(*ARRIVAL_VERSION), ["temp", *ARRIVAL_VERSION])
-        latest.write.mode("overwrite").parquet(f"{table_dir}/g={batch_id}")
+        _temperatures(batch.sparkSession, table_dir).merge(
+            rows.select(F.col("device_id").alias("sensor"), "temp", *ARRIVAL_VERSION), batch_id)
     return run
 
 
@@ -166,21 +166,37 @@ def upsert_latest_temperature(stream: DataFrame, table_dir: str, checkpoint: str
                               available_now: bool = True) -> StreamingQuery:
     """Keep ``Temperatures(sensor, temp)``: the last temperature per sensor in arrival order.
 
-    Each batch writes a new generation ``g=<batch_id>`` from the previous
-    one plus the batch (update the sensor's row, or insert it), so replaying
-    a batch rebuilds the same generation and running twice changes nothing.
+    A batch updates a sensor's row or inserts it, and rewrites only the parts of
+    the table that hold its sensors. Replaying a batch changes nothing.
     """
     return _start(stream, _upsert_batch(table_dir), checkpoint, available_now)
 
 
 def read_latest_generation(spark: SparkSession, table_dir: str, last_batch: int | None = None
                            ) -> DataFrame:
-    """The table as of ``last_batch``, or as of the newest generation written."""
-    if last_batch is not None:
-        return spark.read.parquet(f"{table_dir}/g={last_batch}").select("sensor", "temp")
-    gens = spark.read.parquet(table_dir)
-    newest = gens.agg(F.max("g")).first()[0]
-    return gens.where(F.col("g") == newest).select("sensor", "temp")
+    """The table as of ``last_batch``, or as it is now."""
+    return _temperatures(spark, table_dir).read(last_batch).select("sensor", "temp")
+
+
+def _thresholds(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, ["device_id"], ["event_time", "update_id"])
+
+
+def upsert_thresholds(updates: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each device's latest threshold update, however late it comes and however often.
+
+    Deletions stay in the table, so that an older update arriving later cannot bring a deleted rule back.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        _thresholds(batch.sparkSession, table_dir).merge(
+            threshold_rules(batch, once=False).select("device_id", "threshold", "event_time", "update_id"), batch_id)
+    return _start(updates, run, checkpoint, available_now)
+
+
+def read_thresholds(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rules in force: ``device_id, threshold, update_id, updated_at``."""
+    return _thresholds(spark, table_dir).read().where("threshold != 0").select(
+        "device_id", "threshold", "update_id", ms_to_ts("event_time").alias("updated_at"))
 
 
 def upsert_jdbc(batch: DataFrame, url: str, table: str, key: str, staging: str,
