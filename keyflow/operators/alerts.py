@@ -173,7 +173,7 @@ def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str, id_col
     earlier interval of its key has ended.
     """
     order = [start, id_col]
-    plan = plan_chunks(df, keys, F.col(start), rows_per_chunk)
+    plan = plan_chunks(df, keys, order, rows_per_chunk)
     reach = keyed_scan(df, keys, order, [Scan("_reach", "max", F.col(end), inclusive=False)],
                        chunking=plan, keep_chunk=True)
     flagged = reach.withColumn(
@@ -232,7 +232,7 @@ def sustained_rise(readings: DataFrame, hold_ms: int = 1000,
     first, equal and lower readings.
     """
     base = _reading_base(readings)
-    plan = plan_chunks(base, ["device_id"], F.col("event_time"), rows_per_chunk)
+    plan = plan_chunks(base, ["device_id"], READING_ORDER, rows_per_chunk)
     prev = with_previous_reading(readings, chunking=plan, keep_chunk=True)
     flagged = prev.withColumn(
         "rising", F.col("prev_temp").isNotNull() & (F.col("temp") > F.col("prev_temp")))

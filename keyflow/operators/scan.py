@@ -7,10 +7,12 @@ into one task, and one device may carry a third of the feed.
 
 ``keyed_scan`` splits such keys into ordered chunks:
 
-1. Exact per-key row counts find the hot keys (at most ``max_hot_keys``, so
-   the list that is broadcast has a proven size bound).  A hot key's rows are
-   cut into time chunks of about ``rows_per_chunk`` rows; other keys stay one
-   chunk.  With no hot key, the plan is a plain window.
+1. Exact per-key row counts find the hot keys.  A hot key's rows are cut, in
+   their order, into chunks of at most about ``rows_per_chunk`` rows; other keys
+   stay one chunk.  The cuts are places between rows, not lengths of time, so
+   bursts and wrong clocks don't make a chunk larger.  The list of cuts that is
+   broadcast has no more entries than twice the number of rows divided by
+   ``rows_per_chunk``.  With no hot key, the plan is a plain window.
 2. The rows are hash-partitioned by ``(key, chunk)`` and the scan runs inside
    each chunk.
 3. One summary row per ``(key, chunk)`` (last value, total, ...) is scanned
@@ -30,7 +32,6 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflow.operators.clean import identical_rows_once
 
@@ -38,10 +39,10 @@ from keyflow.operators.clean import identical_rows_once
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 # Upper bound on the number of split keys; the list is broadcast to every task.
 DEFAULT_MAX_HOT_KEYS = 100_000
-# Chunks are cut by time span, assuming rows spread evenly over it; cutting
-# this many times finer keeps chunks small when a key's rows come in bursts,
-# at the cost of more (tiny) summary rows.
-OVERSPLIT = 8
+# A chunk's cuts are found from about this many of its rows, taken at random; all rows are then dealt by them.
+PLACES_PER_CHUNK = 128
+# Rows look for their chunk among at most this many cuts at a time.
+FAN_OUT = 64
 
 _OPS = ("lag", "max", "min", "sum", "count", "last", "concat")
 
@@ -136,65 +137,75 @@ def _combine(spec: Scan, local: Column, carry: Column, first_in_chunk: Column) -
     return F.coalesce(local, carry)
 
 
-def hot_key_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys with more than ``rows_per_chunk`` rows and the chunk length for each.
-
-    A hot key's span of ``chunk_on`` values is cut into ``OVERSPLIT`` times
-    as many equal lengths as its row count needs. The span is that of all but
-    the first and last 0.1% of its rows, so a few wrong clock readings don't
-    stretch it; such rows fall into chunks of their own.  The count is exact (a
-    partial aggregate over the key and chunk columns), and at most
-    ``max_hot_keys`` of the heaviest keys are returned, so the result is
-    small enough to broadcast.  Keys left out are still processed
-    correctly, only without splitting.  Returns ``None`` when no key is hot.
-    """
-    spark = df.sparkSession
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    stats = (df.where(not_null & chunk_on.isNotNull())
-             .groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(chunk_on, [0.001, 0.999], 10_000).alias("_span"))
-             .where(F.col("_n") > F.lit(rows_per_chunk)))
-    rows = stats.orderBy(F.col("_n").desc()).limit(max_hot_keys).collect()
-    if not rows:
-        return None
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    out = []
-    for r in rows:
-        span = int(r["_span"][1]) - int(r["_span"][0]) + 1
-        n_chunks = -(-int(r["_n"]) // rows_per_chunk) * OVERSPLIT
-        out.append(tuple(r[k] for k in keys) + (max(1, -(-span // n_chunks)),))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                          + [T.StructField("_chunk_len", T.LongType())])
-    ordered = T.StructType([schema[k] for k in keys] + [schema["_chunk_len"]])
-    return spark.createDataFrame(out, ordered)
-
-
 @dataclass(frozen=True)
 class Chunking:
-    """How a key's rows are cut into chunks: the hot keys and their chunk lengths, or none.
+    """How rows are cut into chunks; no ``levels`` if no key is hot.
 
     Scans chained over the same rows (same keys, same order) reuse one
     ``Chunking`` and the ``_chunk`` column kept by the first scan, so the
     key counts run once and later scans find the rows already partitioned.
     """
 
-    hot: DataFrame | None
-
-
-def plan_chunks(df: DataFrame, keys: Sequence[str], chunk_on: Column,
+    levels: tuple[DataFrame, ...] = ()
+
+    @classmethod
+    def at(cls, hot: DataFrame, keys: Sequence[str]) -> Chunking:
+        """Chunks that end at the sorted ``_cuts`` of each key.
+
+        The cuts form a search tree: a level's row holds those at which a key's
+        range of chunks, beginning with ``_chunk``, divides further.
+        """
+        found, levels, span = hot.collect(), [], 1
+        schema = hot.select(*keys, F.lit(0).alias("_chunk"), "_cuts").schema
+        while span <= max((len(r["_cuts"]) for r in found), default=0):
+            rows = [(*(r[k] for k in keys), low, r["_cuts"][low + span - 1:low + span * FAN_OUT - 1:span])
+                    for r in found for low in range(0, len(r["_cuts"]) + 1, span * FAN_OUT)]
+            levels.append(hot.sparkSession.createDataFrame(rows, schema))
+            span *= FAN_OUT
+        return cls(tuple(levels))
+
+    def deal(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+        """Add ``_chunk``: how many of its key's cuts a row has reached."""
+        out = df.withColumns({"_at": F.struct(*order), "_chunk": F.lit(0)})
+        halves = F.array(*(F.lit(1 << bit) for bit in reversed(range(FAN_OUT.bit_length() - 1))))
+
+        def search(found: Column, half: Column) -> Column:
+            reached = (found + half <= F.size("_cuts")) & (F.get("_cuts", found + half - 1) <= F.col("_at"))
+            return F.when(reached, found + half).otherwise(found)
+
+        for level in reversed(range(len(self.levels))):
+            step = F.when(F.col("_cuts").isNotNull(), F.aggregate(halves, F.lit(0), search)).otherwise(0)
+            out = (out.join(F.broadcast(self.levels[level]), [*keys, "_chunk"], "left")
+                   .withColumn("_chunk", F.col("_chunk") + step * FAN_OUT ** level).drop("_cuts"))
+        return out.drop("_at")
+
+
+def plan_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> Chunking:
-    """Count rows per key and decide which keys to cut into chunks."""
-    return Chunking(hot_key_chunks(df, keys, chunk_on, rows_per_chunk, max_hot_keys))
+    """Count rows per key, and cut those of keys with more than ``rows_per_chunk``.
+
+    Only hot keys are read a second time, to find their cuts.  At most
+    ``max_hot_keys`` of the heaviest are cut; others are still processed
+    correctly, only without splitting.
+    """
+    keys, places = list(keys), F.struct(*_cols(order)).alias("_at")
+    counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    hot = counts.orderBy(F.desc("_n")).limit(max_hot_keys).drop("_n")
+    found = hot.collect()
+    if not found:
+        return Chunking()
+    busy = df.sparkSession.createDataFrame(found, hot.schema)
+    share = min(1.0, PLACES_PER_CHUNK / rows_per_chunk)
+    step = max(1, int(share * rows_per_chunk / 2))
+    rows = df.join(F.broadcast(busy), keys).select(*keys, places)
+    cuts = ((rows if share == 1 else rows.sample(share, 0)).groupBy(*keys).agg(F.array_sort(F.collect_list("_at")).alias("_all"))
+            .select(*keys, F.array_distinct(F.filter("_all", lambda _, i: (i > 0) & (i % step == 0))).alias("_cuts")))
+    return Chunking.at(cuts, keys)
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-               scans: Sequence[Scan], *, chunk_on: Column | None = None,
-               chunk_size: int | None = None,
+               scans: Sequence[Scan], *, chunk_size: int | None = None,
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
                dedup: bool = False,
@@ -202,11 +213,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
                reverse_chunks: bool = False) -> DataFrame:
     """Add one column per ``Scan``, computed over each key's rows in ``order``.
 
-    ``order`` must be ascending and total (ties broken by an id), and its
-    first column must grow with ``chunk_on`` (by default the first order
-    column).  With ``dedup``, rows identical to another row are dropped
-    inside the same shuffle that partitions the scan (copies share the key
-    and ``chunk_on`` value, so they meet in one partition).
+    ``order`` must be ascending and total (ties broken by an id).  With
+    ``dedup``, rows identical to another row are dropped inside the same
+    shuffle that partitions the scan (copies share key and place, so they
+    meet in one partition).
 
     To chain scans over the same rows, pass the ``Chunking`` from
     ``plan_chunks`` to each and ``keep_chunk=True`` to all but the last; a
@@ -215,26 +225,21 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """
     keys = list(keys)
     order_cols = _cols(order)
-    chunk_on = order_cols[0] if chunk_on is None else chunk_on
     has_chunk = "_chunk" in df.columns
 
     if chunk_size is not None:
         chunked = df if has_chunk else df.withColumn(
-            "_chunk", F.floor(chunk_on / F.lit(chunk_size)).cast("long"))
+            "_chunk", F.floor(order_cols[0] / F.lit(chunk_size)).cast("long"))
     else:
         if chunking is None:
-            chunking = plan_chunks(df, keys, chunk_on, rows_per_chunk, max_hot_keys)
-        if chunking.hot is None:
+            chunking = plan_chunks(df, keys, order_cols, rows_per_chunk, max_hot_keys)
+        if not chunking.levels:
             part = df
             if dedup:
                 part = identical_rows_once(part.repartition(*keys))
             w = Window.partitionBy(*keys).orderBy(*order_cols)
             return part.select("*", *[_local(s, w).alias(s.name) for s in scans])
-        chunked = df if has_chunk else (
-            df.join(F.broadcast(chunking.hot), keys, "left")
-            .withColumn("_chunk", F.coalesce(
-                F.floor(chunk_on / F.col("_chunk_len")).cast("long"), F.lit(0).cast("long")))
-            .drop("_chunk_len"))
+        chunked = df if has_chunk else chunking.deal(df, keys, order_cols)
 
     part_keys = keys + ["_chunk"]
     part = chunked

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.scan import Scan, hot_key_chunks, keyed_scan
+from keyflow.operators.scan import Scan, keyed_scan
 from keyflow.plans import lateness, streams
 from keyflow.session import run_folder
 from keyflow.sources.tables import read_table, read_table_stream, replay_table
@@ -67,13 +68,15 @@ def test_late_router_sees_late_rows_in_many_batches(spark, feed):
     assert late.exceptAll(expected).count() == 0 and expected.exceptAll(late).count() == 0
 
 
-def test_one_wrong_clock_leaves_a_device_split(spark):
-    rows = spark.range(20_000).select(F.lit("d").alias("k"), (F.col("id") + 1_700_000_000_000).alias("t"), F.col("id").alias("v"))
-    rows = rows.union(spark.createDataFrame([("d", 0, -1)], "k string, t long, v long"))
-    length = hot_key_chunks(rows, ["k"], F.col("t"), rows_per_chunk=1000).first()["_chunk_len"]
-    assert rows.groupBy(F.floor(F.col("t") / length)).count().agg(F.max("count")).first()[0] <= 1000
-    counted = keyed_scan(rows, ["k"], ["t"], [Scan("n", "count", F.col("v"))], rows_per_chunk=1000)
-    assert counted.where("n != v + 2").count() == 0
+@pytest.mark.parametrize("wrong", ["false", "id = 7", "id % 100 = 0", "id % 10 < 3"])
+@pytest.mark.parametrize("clock", ["0", "id * 7919 * 1000003"])
+def test_wrong_clocks_leave_a_device_split(spark, wrong, clock):
+    t = F.expr(f"case when {wrong} then {clock} else id + 1700000000000 end").alias("t")
+    rows = spark.range(40_000).select(F.lit("d").alias("k"), t, "id").union(spark.createDataFrame([("e", 1, 1)], "k string, t long, id long"))
+    counted = keyed_scan(rows, ["k"], ["t", "id"], [Scan("n", "count", F.col("id"))], rows_per_chunk=1000, keep_chunk=True)
+    assert counted.groupBy("k", "_chunk").count().agg(F.max("count")).first()[0] <= 1000
+    order = F.row_number().over(Window.partitionBy("k").orderBy("t", "id"))
+    assert counted.withColumn("place", order).where("n != place").count() == 0
 
 
 def test_impossible_event_time_is_set_aside(spark):
