@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.cuckoo import perhaps_seen
-from keyflow.llm.tables import id_and_text, stored
+from keyflow.llm.tables import numbered, stored, texts_by_row, without_rows
 
 DIGEST_SCHEMA = "row long, doc_id long, n_chars long, digest binary, key long, repeated boolean"
 _WHITE = b" \t\n\x0b\x0c\r"
@@ -50,7 +50,7 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ``repeated`` marks keys that the same task has met before, so a text with
     very many copies sends one row per task to its filter.
     """
-    rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    rows = texts_by_row(docs, id_col, text_col)
     return rows.mapInArrow(_digest, DIGEST_SCHEMA)
 
 
@@ -93,10 +93,6 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns.
-
-    ``docs`` must return its rows in the same order when read again, as a stored table does.
-    """
-    dropped = copy_groups(docs, id_col, text_col).where("not kept").select(F.col("row").alias("_dropped_row"))
-    return (docs.withColumn("_dropped_row", F.monotonically_increasing_id())
-            .join(dropped, "_dropped_row", "left_anti").drop("_dropped_row"))
+    """The documents that stay, with all their columns."""
+    docs = numbered(docs)
+    return without_rows(docs, copy_groups(docs, id_col, text_col).where("not kept"))

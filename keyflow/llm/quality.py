@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import id_and_text
+from keyflow.llm.tables import numbered, stored, texts_by_row, without_rows
 from keyflow.llm.words import lower_ascii, mix, per_text, prefix_hash, slices, span_hash, text_bytes, word_spans
 
 BUCKETS = 1 << 16
@@ -33,8 +33,6 @@ TOXIC = 6.0
 #: A toxic word is in at least this many toxic documents, and its log-odds exceed ``MIN_ODDS``.
 MIN_TOXIC_DOCUMENTS = 5
 MIN_ODDS = 2.0
-#: At most this many toxic words are used, those in the most toxic documents.
-MAX_TOXIC_WORDS = 1 << 16
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -124,19 +122,18 @@ def toxic_words(docs: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame) -
     groups = [ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
               .withColumn("toxic", F.lit(toxic)) for ids, toxic in ((trusted_ids, False), (toxic_ids, True))]
     labelled = groups[0].union(groups[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    counts = (docs.join(F.broadcast(labelled), "doc_id").select("text", "toxic")
-              .mapInArrow(_count_documents, "key long, toxic long, trusted long").groupBy("key")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("trusted").alias("trusted"))
-              .where(F.col("key").isNull() | (F.col("toxic") >= MIN_TOXIC_DOCUMENTS))
-              .orderBy(F.col("key").isNotNull(), F.desc("toxic"), "key").limit(MAX_TOXIC_WORDS + 1).toArrow())
-    if len(counts) < 2:
+    counts = stored(docs.join(F.broadcast(labelled), "doc_id").select("text", "toxic")
+                    .mapInArrow(_count_documents, "key long, toxic long, trusted long").groupBy("key")
+                    .agg(F.sum("toxic").alias("toxic"), F.sum("trusted").alias("trusted")), "toxic-words")
+    # The row without a key holds the numbers of documents.
+    totals = counts.where("key is null").first()
+    if totals is None:
         return np.zeros(0, np.uint64), np.zeros(0)
-    # The first row holds the numbers of documents.
-    shares = [(n[1:] + 0.5) / (n[0] + 1) for n in (counts["toxic"].to_numpy(), counts["trusted"].to_numpy())]
-    odds = np.log(shares[0] / shares[1])
-    keys = counts["key"].fill_null(0).to_numpy()[1:].view(np.uint64)
+    toxic, trusted = ((F.col(c) + 0.5) / (totals[c] + 1) for c in ("toxic", "trusted"))
+    marking = (counts.where(F.col("key").isNotNull() & (F.col("toxic") >= MIN_TOXIC_DOCUMENTS))
+               .select("key", F.log(toxic / trusted).alias("odds")).where(F.col("odds") > MIN_ODDS).toArrow())
+    keys, odds = marking["key"].to_numpy().view(np.uint64), marking["odds"].to_numpy()
     order = np.argsort(keys)
-    order = order[odds[order] > MIN_ODDS]
     return keys[order], odds[order]
 
 
@@ -207,7 +204,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
     ``toxic_ids`` has a column ``doc_id``; without it no document counts as toxic.
     A null or empty text has no words and fails. Repeated rows are judged alike.
     """
-    rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    rows = texts_by_row(docs, id_col, text_col)
     toxic = (np.zeros(0, np.uint64), np.zeros(0)) if toxic_ids is None else toxic_words(rows, trusted_ids, toxic_ids)
     scored = rows.mapInArrow(_scorer(ngram_weights(rows, trusted_ids), toxic), SCORE_SCHEMA)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -216,10 +213,6 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
 
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
               toxic_ids: DataFrame | None = None) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns.
-
-    ``docs`` must return its rows in the same order when read again, as a stored table does.
-    """
-    failed = judge(docs, trusted_ids, threshold, toxic_ids=toxic_ids).where("not kept").select(F.col("row").alias("_failed_row"))
-    return (docs.withColumn("_failed_row", F.monotonically_increasing_id())
-            .join(failed, "_failed_row", "left_anti").drop("_failed_row"))
+    """The documents that ``judge`` keeps, with all their columns."""
+    docs = numbered(docs)
+    return without_rows(docs, judge(docs, trusted_ids, threshold, toxic_ids=toxic_ids).where("not kept"))

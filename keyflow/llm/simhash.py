@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.tables import id_and_text, stored
+from keyflow.llm.tables import numbered, stored, texts_by_row, without_rows
 
 SEED = 42
 _BLOCK = 1 << 15
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(values, pa.int64())],
                                              names=["row", "doc_id", "fingerprint"])
 
-    rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    rows = texts_by_row(docs, id_col, text_col)
     return rows.mapInArrow(compute, "row long, doc_id long, fingerprint long")
 
 
@@ -94,11 +94,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns.
-
-    ``docs`` must return its rows in the same order when read again, as a stored table does.
-    """
-    dropped = (near_duplicates(docs, shingle, max_bits, id_col, text_col).where("row != keep_row")
-               .select(F.col("row").alias("_dropped_row")))
-    return (docs.withColumn("_dropped_row", F.monotonically_increasing_id())
-            .join(dropped, "_dropped_row", "left_anti").drop("_dropped_row"))
+    """One document of each component, the one with the smallest id, with all its columns."""
+    docs = numbered(docs)
+    return without_rows(docs, near_duplicates(docs, shingle, max_bits, id_col, text_col).where("row != keep_row"))

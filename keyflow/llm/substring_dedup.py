@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import id_and_text, stored
+from keyflow.llm.tables import stored, texts_by_row
 from keyflow.llm.words import per_text, prefix_hash, rolling_order, slices, span_hash, text_bytes
 
 LENGTH = 100
@@ -183,7 +183,7 @@ def drop_copied_passages(docs: DataFrame, length: int = LENGTH, finish=None, kep
     Each byte goes that a string of ``length`` bytes covers which also starts
     earlier: in a smaller id (null last), or before it in the same text. Rows
     that repeat an id count in their order. ``finish`` may turn the bytes
-    that stay into another value of ``kept_type``. ``docs`` must return its rows in the same order when read again.
+    that stay into another value of ``kept_type``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +203,7 @@ def drop_copied_passages(docs: DataFrame, length: int = LENGTH, finish=None, kep
                      pa.array([finish(k) for k in kept] if finish else kept)],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    rows = stored(texts_by_row(docs, id_col, text_col), "substring_dedup")
     copied = copied_starts(rows, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("copied"))
     return (rows.join(copied, "row", "left").select("doc_id", "text", "copied")
             .mapInArrow(cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {kept_type}"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from keyflow.session import run_folder
 
+#: The column that holds a document's number between steps.
+ROW = "_keyflow_row"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,7 +36,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row number that is written with it, for operators that read it more than once.
+
+    Numbers given while reading depend on how Spark deals files to tasks, which
+    changes when executors come or go.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``numbered`` documents other than those whose number is in ``rows`` (``row``), with their own columns."""
+    return docs.join(rows.select(F.col("row").alias(ROW)), ROW, "left_anti").drop(ROW)
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, whatever other columns there are; a null text is empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def texts_by_row(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_and_text`` with ``row``: the number that ``numbered`` gave, or else one that holds for a single pass."""
+    row = F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
+    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row.alias("row"))
+    return own.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), "row")
