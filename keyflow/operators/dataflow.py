@@ -56,25 +56,20 @@ def side_outputs(df: DataFrame, tags: dict[str, Column]) -> tuple[DataFrame, dic
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
-                  done: Callable[[DataFrame], Column], max_iterations: int = 100,
-                  checkpoint_every: int = 10) -> DataFrame:
+                  done: Callable[[DataFrame], Column], max_iterations: int = 100) -> DataFrame:
     """Feedback loop: apply ``step`` to rows until ``done`` holds, collecting the finished rows.
 
     Rows for which ``done`` is true after a step leave the loop; the rest go
-    round again.  Lineage is cut with ``checkpoint()`` (which writes to the
-    shared checkpoint folder) every ``checkpoint_every`` rounds so plans stay
-    small.  Rows still looping after ``max_iterations`` raise an error.
+    round again.  Each round is written to the shared checkpoint folder, so the
+    next one reads it instead of repeating those before, also after an executor
+    is lost.  Rows still looping after ``max_iterations`` raise an error.
     """
     finished: DataFrame | None = None
-    current = df
-    for i in range(1, max_iterations + 1):
-        stepped = step(current)
+    for _ in range(max_iterations):
+        stepped = step(df).checkpoint()
         leave = stepped.where(done(stepped))
         finished = leave if finished is None else finished.unionByName(leave)
-        current = stepped.where(~done(stepped))
-        if i % checkpoint_every == 0:
-            current = current.checkpoint()
-            finished = finished.checkpoint()
-        if current.isEmpty():
+        df = stepped.where(~done(stepped))
+        if df.isEmpty():
             return finished
     raise RuntimeError(f"rows still looping after {max_iterations} iterations")

@@ -10,9 +10,15 @@ with the number of tournaments.
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.dataflow import iterate_until
+
 # An optional sign followed by digits, and nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
@@ -207,3 +213,49 @@ def fixture_plan(logs: DataFrame, rosters: DataFrame) -> DataFrame:
     rounds = F.aggregate("teams", first, next_round, lambda state: state["plan"])
     return (start.select("tournament_id", F.posexplode(rounds).alias("p", "t"))
             .select("tournament_id", (F.col("p") + 1).cast("int").alias("round_no"), "t.team_no", "t.team"))
+
+
+def player_strength(logs: DataFrame, rosters: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Ratings that agree with each other: ``tournament_id, player, n_won, expected_won, strength``.
+
+    A side's strength is the product of its players' strengths, and its chance to
+    win is its share of both sides' strengths. ``ln(strength)`` is what a player's
+    sides won beyond their chances. Each round improves the ratings of all
+    tournaments at once, and those that no longer change leave the loop.
+    """
+    # Per tournament and outcome, 1 for players of the side that won and -1 for the others.
+    won = F.coalesce(F.col("result") == 1, F.lit(False))
+    sides = F.transform("players", lambda p: F.when(F.array_contains("names", p) == won, 1.0).otherwise(-1.0))
+    outcomes = (checked_matches(logs, rosters).where("is_valid").groupBy("tournament_id", sides.alias("sides")).agg(F.count("*").alias("n"))
+                .groupBy("tournament_id").agg(F.collect_list(F.struct("sides", "n")).alias("outcomes")))
+    start = roster_players(rosters).join(outcomes, "tournament_id", "left").select(
+        "tournament_id", "players", F.coalesce("outcomes", F.array()).alias("outcomes"),
+        F.transform("players", lambda _: F.lit(0.0)).alias("ratings"), F.lit(0.0).alias("change"))
+
+    def better(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_better_ratings(*row) for row in zip(batch["outcomes"], batch["ratings"])]
+            yield batch.assign(ratings=[r for r, _ in found], change=[c for _, c in found])
+
+    rated = iterate_until(start, lambda df: df.mapInPandas(better, start.schema), lambda df: df["change"] <= tolerance)
+    n_won = F.aggregate("outcomes", F.lit(0).cast("long"), lambda n, o: n + F.when(F.get(o["sides"], F.col("i")) > 0, o["n"]).otherwise(0))
+    players = rated.select("tournament_id", "outcomes", "ratings", F.posexplode("players").alias("i", "player"))
+    return (players.select("tournament_id", "player", n_won.alias("n_won"), F.get("ratings", F.col("i")).alias("rating"))
+            .select("tournament_id", "player", "n_won", (F.col("n_won") - F.col("rating")).alias("expected_won"), F.exp("rating").alias("strength")))
+
+
+def _better_ratings(outcomes, ratings: np.ndarray) -> tuple[np.ndarray, float]:
+    """One Newton step towards the ratings that agree, halved until it is an improvement; and its size."""
+    if not len(outcomes):
+        return ratings, 0.0
+    sides, n = np.array([list(o["sides"]) for o in outcomes]), np.array([o["n"] for o in outcomes], float)
+
+    def misfit(r: np.ndarray) -> float:
+        return n @ np.logaddexp(0, -sides @ r) + r @ r / 2
+
+    surprise = 1 / (1 + np.exp(sides @ ratings))
+    slope = sides.T @ (n * surprise) - ratings
+    step = np.linalg.solve((sides.T * (n * surprise * (1 - surprise))) @ sides + np.eye(len(ratings)), slope)
+    while np.abs(step).max() > 1e-6 and misfit(ratings + step) > misfit(ratings):
+        step = step / 2
+    return ratings + step, float(np.abs(step).max())

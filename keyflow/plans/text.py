@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import lists, words
-from keyflow.sources.tables import read_table
+from keyflow.session import run_folder
+from keyflow.sources.tables import read_table, replay_table
 
 
 def socket_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token counts per 5 s arrival-time window, lines reading ``pass`` skipped."""
-    return words.windowed_word_count(read_table(spark, base_dir, "text_lines"), "5 seconds")
+    """Token counts per 5 s arrival-time window, lines reading ``pass`` skipped.
+
+    Lines are read as a stream, and each window's counts are written once, when
+    it has closed, as lines of JSON.
+    """
+    run = run_folder(spark, "socket_word_count")
+    # An empty line far in the future closes all windows before it.
+    end = {"line_id": -1, "source_host": "", "arrival_ts": datetime(2200, 1, 1, tzinfo=timezone.utc), "line": ""}
+    for lines in replay_table(spark, base_dir, "text_lines", ["arrival_ts"], run, end=end):
+        counts = words.windowed_word_count(lines.withWatermark("arrival_ts", "0 seconds"), "5 seconds")
+        (counts.writeStream.format("json").option("path", f"{run}/counts").option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(counts.schema).json(f"{run}/counts")
 
 
 # Tokens of a line in DuckDB: split on ' ' with trailing empties dropped.

@@ -168,3 +168,9 @@ def fixture_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tournament, all remaining rounds, planned so that its players are fielded evenly."""
     logs, rosters = _inputs(spark, base_dir)
     return tournament.fixture_plan(logs, rosters)
+
+
+def player_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tournament and player, a rating by the matches the player's side won, allowing for who played."""
+    logs, rosters = _inputs(spark, base_dir)
+    return tournament.player_strength(logs, rosters)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from keyflow.operators import tournament as t
@@ -86,3 +88,29 @@ def test_fixture_plan_against_a_plain_loop(spark, sf001, odd):
                     loads[t, p] = loads.get((t, p), 0) + 1
         got = [(r.tournament_id, r.round_no, r.team_no, tuple(r.team)) for r in tournament.fixture_plan(spark, base).collect()]
         assert len(got) == len(want) and set(got) == want and want
+
+
+def test_strengths_agree_with_wins(spark, sf001, odd):
+    for base in (sf001, odd):
+        matches = duck(base).execute(f"""WITH {tournament.PARSED_CTE} SELECT tournament_id, players, list_distinct(names),
+            coalesce(result = 1, false) FROM chk WHERE is_valid""").fetchall()
+        got = {(r.tournament_id, r.player): r for r in tournament.player_strength(spark, base).collect()}
+        won, expected = dict.fromkeys(got, 0), dict.fromkeys(got, 0.0)
+        for t, players, names, named_win in matches:
+            named, others = (math.prod(got[t, p].strength for p in players if (p in names) == side) for side in (True, False))
+            for p in players:
+                own = named if p in names else others
+                expected[t, p] += own / (named + others)
+                won[t, p] += (p in names) == named_win
+        assert got and len(got) == duck(base).execute("SELECT count(*) FROM (SELECT DISTINCT tournament_id, player FROM rosters)").fetchone()[0]
+        for key, r in got.items():
+            assert r.n_won == won[key] and r.expected_won == pytest.approx(expected[key], abs=1e-8)
+            assert math.log(r.strength) == pytest.approx(won[key] - expected[key], abs=1e-8)
+
+
+def test_strengths_of_one_match(spark):
+    # A made-up roster and result.
+    roster = spark.createDataFrame([(1, i, p) for i, p in enumerate("ABCD")], "tournament_id long, pos int, player string")
+    logs = spark.createDataFrame([(1, 1, None, "A,B,C,1")], "log_id long, tournament_id long, logged_at timestamp, log string")
+    got = {r.player: round(r.strength, 3) for r in t.player_strength(logs, roster).collect()}
+    assert got == {"A": 1.298, "B": 1.298, "C": 1.298, "D": 0.771}

@@ -93,7 +93,7 @@ def test_iterate_until_counts_steps(spark):
     def step(d):
         return d.select((F.col("value") - 1).alias("value"), (F.col("steps") + 1).alias("steps"))
 
-    out = iterate_until(df, step, lambda d: F.col("value") <= 0, max_iterations=20, checkpoint_every=3)
+    out = iterate_until(df, step, lambda d: F.col("value") <= 0, max_iterations=20)
     assert sorted(tuple(r) for r in out.collect()) == [(-1, 1), (0, 1), (0, 10)]
 
 
