@@ -150,34 +150,34 @@ class Chunking:
 
     @classmethod
     def at(cls, hot: DataFrame, keys: Sequence[str]) -> Chunking:
-        """Chunks that end at the sorted ``_cuts`` of each key.
+        """Chunks that end at the sorted ``_chunk_cuts`` of each key.
 
         The cuts form a search tree: a level's row holds those at which a key's
         range of chunks, beginning with ``_chunk``, divides further.
         """
         found, levels, span = hot.collect(), [], 1
-        schema = hot.select(*keys, F.lit(0).alias("_chunk"), "_cuts").schema
-        while span <= max((len(r["_cuts"]) for r in found), default=0):
-            rows = [(*(r[k] for k in keys), low, r["_cuts"][low + span - 1:low + span * FAN_OUT - 1:span])
-                    for r in found for low in range(0, len(r["_cuts"]) + 1, span * FAN_OUT)]
+        schema = hot.select(*keys, F.lit(0).alias("_chunk"), "_chunk_cuts").schema
+        while span <= max((len(r["_chunk_cuts"]) for r in found), default=0):
+            rows = [(*(r[k] for k in keys), low, r["_chunk_cuts"][low + span - 1:low + span * FAN_OUT - 1:span])
+                    for r in found for low in range(0, len(r["_chunk_cuts"]) + 1, span * FAN_OUT)]
             levels.append(hot.sparkSession.createDataFrame(rows, schema))
             span *= FAN_OUT
         return cls(tuple(levels))
 
     def deal(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
         """Add ``_chunk``: how many of its key's cuts a row has reached."""
-        out = df.withColumns({"_at": F.struct(*order), "_chunk": F.lit(0)})
+        out = df.withColumns({"_chunk_place": F.struct(*order), "_chunk": F.lit(0)})
         halves = F.array(*(F.lit(1 << bit) for bit in reversed(range(FAN_OUT.bit_length() - 1))))
 
         def search(found: Column, half: Column) -> Column:
-            reached = (found + half <= F.size("_cuts")) & (F.get("_cuts", found + half - 1) <= F.col("_at"))
+            reached = (found + half <= F.size("_chunk_cuts")) & (F.get("_chunk_cuts", found + half - 1) <= F.col("_chunk_place"))
             return F.when(reached, found + half).otherwise(found)
 
         for level in reversed(range(len(self.levels))):
-            step = F.when(F.col("_cuts").isNotNull(), F.aggregate(halves, F.lit(0), search)).otherwise(0)
+            step = F.when(F.col("_chunk_cuts").isNotNull(), F.aggregate(halves, F.lit(0), search)).otherwise(0)
             out = (out.join(F.broadcast(self.levels[level]), [*keys, "_chunk"], "left")
-                   .withColumn("_chunk", F.col("_chunk") + step * FAN_OUT ** level).drop("_cuts"))
-        return out.drop("_at")
+                   .withColumn("_chunk", F.col("_chunk") + step * FAN_OUT ** level).drop("_chunk_cuts"))
+        return out.drop("_chunk_place")
 
 
 def plan_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -189,7 +189,7 @@ def plan_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     ``max_hot_keys`` of the heaviest are cut; others are still processed
     correctly, only without splitting.
     """
-    keys, places = list(keys), F.struct(*_cols(order)).alias("_at")
+    keys, places = list(keys), F.struct(*_cols(order)).alias("_chunk_place")
     counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
     hot = counts.orderBy(F.desc("_n")).limit(max_hot_keys).drop("_n")
     found = hot.collect()
@@ -199,8 +199,8 @@ def plan_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     share = min(1.0, PLACES_PER_CHUNK / rows_per_chunk)
     step = max(1, int(share * rows_per_chunk / 2))
     rows = df.join(F.broadcast(busy), keys).select(*keys, places)
-    cuts = ((rows if share == 1 else rows.sample(share, 0)).groupBy(*keys).agg(F.array_sort(F.collect_list("_at")).alias("_all"))
-            .select(*keys, F.array_distinct(F.filter("_all", lambda _, i: (i > 0) & (i % step == 0))).alias("_cuts")))
+    cuts = ((rows if share == 1 else rows.sample(share, 0)).groupBy(*keys).agg(F.array_sort(F.collect_list("_chunk_place")).alias("_all"))
+            .select(*keys, F.array_distinct(F.filter("_all", lambda _, i: (i > 0) & (i % step == 0))).alias("_chunk_cuts")))
     return Chunking.at(cuts, keys)
 
 
