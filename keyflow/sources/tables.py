@@ -149,8 +149,14 @@ def replay_table(spark: SparkSession, base_dir: str, name: str, order: list[str]
         rows.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(table_path(f"{folder}/feed", name))
         yield read_table_stream(spark, f"{folder}/feed", name, max_files_per_trigger=None)
     if end is not None:
-        spark.createDataFrame([end], table.schema).write.mode("append").parquet(table_path(f"{folder}/feed", name))
-        yield read_table_stream(spark, f"{folder}/feed", name, max_files_per_trigger=None)
+        yield extend_replay(spark, folder, name, end)
+
+
+def extend_replay(spark: SparkSession, folder: str, name: str, row: dict) -> DataFrame:
+    """One more micro-batch for a feed of ``replay_table``, holding a single row."""
+    feed = f"{folder}/feed"
+    spark.createDataFrame([row], SCHEMAS[name]).write.mode("append").parquet(table_path(feed, name))
+    return read_table_stream(spark, feed, name, max_files_per_trigger=None)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
