@@ -310,6 +310,31 @@ def gate_open_share(gate_switches: DataFrame, rows_per_chunk: int = DEFAULT_ROWS
             .withColumn("open_share", F.col("open_ms") / F.lit(float(day))))
 
 
+def device_timeline(readings: DataFrame, gate_switches: DataFrame, updates: DataFrame, threshold: float = 12.0,
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Jump alerts, gate openings and rule changes of each device as one numbered sequence.
+
+    At equal times rules come first, then gates, then alerts, and smaller ids
+    first within a kind. ``value`` is the jump, the opening's length in ms or the
+    new threshold. An opening has the smallest id of the switches that began it.
+    """
+    event = [F.col("device_id"), F.col("event_time")]
+    found = jump_alerts(readings, threshold, rows_per_chunk).select(
+        *event, F.lit(2).alias("_kind"), F.col("reading_id").alias("id"), F.col("diff").alias("value"))
+    began = (switches(gate_switches, once=False).where("duration_ms > 0").groupBy("device_id", ms_to_ts("event_time").alias("open_from"))
+             .agg(F.min("switch_id").alias("id")))
+    length = F.unix_millis("open_until") - F.unix_millis("open_from")
+    gates = gate_open_intervals(gate_switches, rows_per_chunk).join(began, ["device_id", "open_from"]).select(
+        "device_id", F.col("open_from").alias("event_time"), F.lit(1).alias("_kind"), "id", length.cast("double").alias("value"))
+    rules = threshold_rules(updates).select(
+        "device_id", ms_to_ts("event_time").alias("event_time"), F.lit(0).alias("_kind"), F.col("update_id").alias("id"),
+        F.col("threshold").alias("value"))
+    numbered = keyed_scan(found.unionByName(gates).unionByName(rules), ["device_id"], ["event_time", "_kind", "id"],
+                          [Scan("seq_no", "count", F.lit(1))], rows_per_chunk=rows_per_chunk)
+    kind = F.element_at(F.array(F.lit("rule"), F.lit("gate"), F.lit("alert")), F.col("_kind") + 1)
+    return numbered.select("device_id", "seq_no", "event_time", kind.alias("kind"), "id", "value")
+
+
 def threshold_backtest(readings: DataFrame, updates: DataFrame,
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per device and threshold ever set for it, how many of its readings would have alerted.
