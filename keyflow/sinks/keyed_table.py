@@ -24,11 +24,17 @@ class KeyedTable:
     With ``combine`` instead, rows of one key become one by these aggregates,
     given for every other column by name. Rows are dealt to ``parts`` parts by a hash of their key, or by the column
     expression ``part``, which must follow from the key (such as a window's day).
+
+    With ``runs`` above 1, a merge doesn't rewrite its parts but adds a run of files
+    to each, and readers put a key's rows together. Of every ``runs`` runs alike in
+    size the last one takes up the others, so a row is rewritten seldom however many merges follow.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: list[str], version: list[str] | None = None,
-                 parts: int = 32, part: Column | None = None, combine: dict[str, Column] | None = None):
+                 parts: int = 32, part: Column | None = None, combine: dict[str, Column] | None = None,
+                 runs: int = 1):
         self.spark, self.folder, self.keys, self.version, self.combine = spark, folder.rstrip("/"), keys, version, combine
+        self.runs = runs
         self.part = (F.pmod(F.xxhash64(*keys), F.lit(parts)) if part is None else part).cast("string")
         path = self._path("lists")
         self.fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -46,22 +52,43 @@ class KeyedTable:
     def _listed(self, merge: int) -> dict:
         file = self.fs.open(self._path(f"lists/{merge:09d}.json"))
         try:
-            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+            listed = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
         finally:
             file.close()
+        # A part stored without runs is named by its only folder.
+        return listed | {"parts": {p: [[held, 0]] if isinstance(held, str) else held for p, held in listed["parts"].items()}}
 
-    def _rows(self, listed: dict, parts: list[str]) -> DataFrame:
+    def _rows(self, listed: dict, runs: list[list]) -> DataFrame:
         schema = T.StructType.fromJson(listed["schema"])
-        paths = [f"{self.folder}/{listed['parts'][p]}" for p in parts]
+        paths = [f"{self.folder}/{path}" for path, _ in runs]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _once(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        columns = rows.columns
+        if self.combine:
+            return rows.groupBy(*self.keys).agg(*(c.alias(name) for name, c in self.combine.items())).select(*columns)
+        latest = F.max_by(F.struct(*(c for c in columns if c not in self.keys)), F.struct(*self.version))
+        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*").select(*columns)
+
+    def _next_run(self, held: list[list]) -> tuple[int, int]:
+        """How many of a part's runs stay when one is added, which takes up the others, and the new run's level."""
+        if self.runs == 1:
+            return 0, 0
+        stay, level, others = len(held), 0, self.runs - 1
+        while stay >= others and held[stay - others][1] <= level:
+            stay, level = stay - others, level + 1
+        return stay, level
+
     def read(self, merge: int | None = None) -> DataFrame | None:
         """The table after merge number ``merge``, or after the last one; ``None`` before the first."""
         done = self.merges()
         if merge is None and not done:
             return None
         listed = self._listed(done[-1] if merge is None else merge)
-        return self._rows(listed, sorted(listed["parts"]))
+        parts = [listed["parts"][p] for p in sorted(listed["parts"])]
+        rows = self._rows(listed, [run for held in parts for run in held])
+        return self._once(rows) if any(len(held) > 1 for held in parts) else rows
 
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows``; the same ``number`` (by default the next) is never applied twice."""
@@ -72,19 +99,17 @@ class KeyedTable:
         earlier = [n for n in done if n < number]
         listed = self._listed(earlier[-1]) if earlier else {"parts": {}}
         changed = [r[0] for r in rows.select(self.part).distinct().collect()]
-        columns = rows.columns
-        if old := [p for p in changed if p in listed["parts"]]:
+        held = {p: listed["parts"].get(p, []) for p in changed}
+        new = {p: self._next_run(runs) for p, runs in held.items()}
+        if old := [run for p, (stay, _) in new.items() for run in held[p][stay:]]:
             rows = rows.unionByName(self._rows(listed, old))
-        if self.combine:
-            kept = rows.groupBy(*self.keys).agg(*(c.alias(name) for name, c in self.combine.items())).select(*columns)
-        else:
-            latest = F.max_by(F.struct(*(c for c in columns if c not in self.keys)), F.struct(*self.version))
-            kept = rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*").select(*columns)
+        kept = self._once(rows)
         if changed:
             # Spark evens out the files: several for a large part, no more than one for a small one.
             (kept.withColumn("part", self.part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/g={number}"))
         folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        parts = listed["parts"] | {p: f"g={number}/{folder.getPartitionPathString('part', p)}" for p in changed}
+        parts = listed["parts"] | {p: [*held[p][:stay], [f"g={number}/{folder.getPartitionPathString('part', p)}", level]]
+                                   for p, (stay, level) in new.items()}
         self._write_list(number, {"schema": kept.schema.jsonValue(), "parts": parts})
 
     def _write_list(self, number: int, listed: dict) -> None:

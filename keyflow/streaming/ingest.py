@@ -31,9 +31,12 @@ def _start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkp
 # --- reading feed to a clean table ---------------------------------------
 
 def _clean_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    """One row per reading, in a part per day of event time, so that a copy touches only its own day."""
+    """One row per reading, in a part per day of event time.
+
+    Every micro-batch may bring readings of any day, so each adds to the parts instead of rewriting them.
+    """
     whole = {c: F.first(c) for c in ("device_id", "temp", "event_time")}
-    return KeyedTable(spark, table_dir, ["reading_id"], part=utc_day_of_ms("event_time"),
+    return KeyedTable(spark, table_dir, ["reading_id"], part=utc_day_of_ms("event_time"), runs=32,
                       combine=whole | {"arrival_ts": F.min("arrival_ts"), "n_copies": F.sum("n_copies")})
 
 

@@ -46,6 +46,17 @@ def test_a_merge_that_was_stopped_is_not_seen_and_can_be_done_again(spark, monke
     assert rows(table.read()) == [("a", 3, 3.0)]
 
 
+def test_merges_add_runs_and_seldom_rewrite_rows(spark):
+    folder = tempfile.mkdtemp(prefix="keyflow-table-")
+    table = KeyedTable(spark, folder, ["sensor"], part=F.lit("all"), combine={"at": F.min("at"), "temp": F.sum("temp")}, runs=3)
+    for k in range(9):
+        table.merge(spark.createDataFrame([(f"s{k}", k, 1.0), ("all", 10 - k, 1.0)], SCHEMA))
+        assert rows(table.read()) == [("all", 10 - k, k + 1.0), *((f"s{i}", i, 1.0) for i in range(k + 1))]
+    written = [spark.read.parquet(f"{folder}/g={k}").count() for k in range(9)]
+    assert written == [2, 2, 4, 2, 2, 4, 2, 2, 10]
+    assert rows(table.read(3)) == [("all", 7, 4.0), *((f"s{i}", i, 1.0) for i in range(4))]
+
+
 def test_an_empty_merge_gives_an_empty_table(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyflow-table-"), ["sensor"], ["at"])
     table.merge(spark.createDataFrame([], SCHEMA))
