@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from keyflow.sources.tables import READINGS
+from keyflow.streaming.keyed import start_to_parquet
 from keyflow.streaming.process import keyed_process_stream
 from keyflow.streaming.rules import Silence
 
@@ -28,3 +29,23 @@ def test_timers_run_out_across_batches_and_restarts(spark):
         (out.writeStream.format("parquet").option("path", f"{run}/o").option("checkpointLocation", f"{run}/c")
          .trigger(availableNow=True).start().awaitTermination())
     assert sorted(map(tuple, spark.read.parquet(f"{run}/o").collect())) == [("a", 500, 1500), ("a", 5900, 6900), ("b", 1050, 2050)]
+
+
+def _state_entries(spark, job):
+    """Run ``job`` on two made-up files, each with a reading of 5,000 devices; the rows it gives, and its most entries of state."""
+    feed, run, most = tempfile.mkdtemp(prefix="keyflow-feed-"), tempfile.mkdtemp(prefix="keyflow-run-"), 0
+    for i in range(2):
+        (spark.range(5_000).selectExpr("id reading_id", "concat('sensor_', id) device_id", f"{i * 20} + 0D temp", f"{i + 1}000L event_time",
+                                       f"timestamp_seconds({i}) arrival_ts", "0 src_partition", f"id + {i * 5_000} src_offset")
+         .coalesce(1).write.parquet(f"{feed}/f{i}"))
+        stream = spark.readStream.schema(READINGS).option("recursiveFileLookup", "true").parquet(feed)
+        query = start_to_parquet(job(stream), f"{run}/o", f"{run}/c")
+        query.awaitTermination()
+        most = max(most, *(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress))
+    return spark.read.parquet(f"{run}/o"), most
+
+
+def test_keys_with_timers_share_entries_of_the_state_store(spark):
+    found, most = _state_entries(spark, lambda stream: keyed_process_stream(
+        stream, "device_id", "event_time", ["event_time"], Silence(500), SCHEMA))
+    assert found.where("fired_ms = 1500").count() == 5_000 and 0 < most < 5_000
