@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.time import ms_to_ts
+from keyflow.streaming.process import state_group
 
 
 def window_stats_stream(readings: DataFrame, size: str = "15 minutes",
@@ -44,29 +45,28 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("temp", T.DoubleType()),
     T.StructField("diff", T.DoubleType()),
 ])
-PREV_SCHEMA = T.StructType([T.StructField("prev_temp", T.DoubleType()), T.StructField("last_offset", T.LongType())])
+PREV_SCHEMA = "device_id array<string>, prev_temp array<double>, last_offset array<long>"
 
 
 def _make_jump_fn(threshold: float):
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(pdfs)
-        rows = pd.concat(frames, ignore_index=True).sort_values(
-            ["arrival_ts", "src_partition", "src_offset"], kind="stable")
-        prev, taken = state.get if state.exists else (None, -1)
-        rows = rows[rows["src_offset"] > taken].drop_duplicates(["src_partition", "src_offset"])
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        devices, temps, offsets = state.get if state.exists else ([], [], [])
+        kept = pd.DataFrame({"temp": pd.Series(temps, dtype="float64"), "src_offset": pd.Series(offsets, dtype="int64")})
+        kept.index = pd.Index(devices, dtype=object)
+        rows = rows[rows["src_offset"].to_numpy() > kept["src_offset"].reindex(rows["device_id"], fill_value=-1).to_numpy()]
+        rows = (rows.sort_values(["arrival_ts", "src_partition", "src_offset"], kind="stable")
+                .drop_duplicates(["device_id", "src_partition", "src_offset"]))
         if rows.empty:
             return
-        temps = rows["temp"].to_numpy()
-        prevs = pd.Series(temps).shift(1).to_numpy()
-        if prev is not None:
-            prevs[0] = prev
-        diff = abs(temps - prevs)
-        alert = diff > threshold
-        state.update((float(temps[-1]), int(rows["src_offset"].max())))
-        out = rows.loc[alert, ["src_partition", "src_offset", "reading_id", "device_id",
-                               "arrival_ts", "temp"]].copy()
-        out["diff"] = diff[alert]
-        yield out
+        device = rows.groupby("device_id", sort=False)
+        before = kept["temp"].reindex(rows["device_id"]).to_numpy()
+        diff = abs(rows["temp"] - device["temp"].shift(1).where(device.cumcount() > 0, before))
+        last = rows.drop_duplicates("device_id", keep="last").set_index("device_id")[["temp"]]
+        last["src_offset"] = device["src_offset"].max()
+        kept = pd.concat([kept[~kept.index.isin(last.index)], last])
+        state.update((kept.index.tolist(), kept["temp"].tolist(), kept["src_offset"].tolist()))
+        yield rows.assign(diff=diff).loc[diff > threshold, ALERT_SCHEMA.names]
     return step
 
 
@@ -79,11 +79,12 @@ def jump_alerts_stream(readings: DataFrame, threshold: float = 12.0) -> DataFram
     message log do; ``replay_table`` brings a stored table into that order. No watermark is set, so nothing is dropped for coming late,
     however far one source partition is behind the others. Within a micro-batch a device's arrivals are processed in
     ``(arrival_ts, src_partition, src_offset)`` order; the last temperature
-    is kept in the state store across batches and restarts.
+    is kept in the state store across batches and restarts, in one entry per group of devices.
     """
     arrivals = (readings.where(F.col("device_id").isNotNull() & F.col("temp").isNotNull())
-                .select("src_partition", "src_offset", "reading_id", "device_id", "arrival_ts", "temp"))
-    return arrivals.groupBy("device_id").applyInPandasWithState(
+                .select("src_partition", "src_offset", "reading_id", "device_id", "arrival_ts", "temp",
+                        state_group("device_id").alias("_group")))
+    return arrivals.groupBy("_group").applyInPandasWithState(
         _make_jump_fn(threshold), ALERT_SCHEMA, PREV_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from keyflow.sources.tables import READINGS
-from keyflow.streaming.keyed import start_to_parquet
+from keyflow.streaming.keyed import jump_alerts_stream, start_to_parquet
 from keyflow.streaming.process import keyed_process_stream
 from keyflow.streaming.rules import Silence
 
@@ -49,3 +49,8 @@ def test_keys_with_timers_share_entries_of_the_state_store(spark):
     found, most = _state_entries(spark, lambda stream: keyed_process_stream(
         stream, "device_id", "event_time", ["event_time"], Silence(500), SCHEMA))
     assert found.where("fired_ms = 1500").count() == 5_000 and 0 < most < 5_000
+
+
+def test_devices_with_jumps_share_entries_of_the_state_store(spark):
+    found, most = _state_entries(spark, jump_alerts_stream)
+    assert found.where("diff = 20").count() == found.count() == 5_000 and 0 < most < 5_000
