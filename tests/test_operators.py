@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +96,54 @@ def test_offset_window_before_epoch(spark):
     assert got == [(-500_000, 2), (500_000, 1)]
 
 
+@pytest.mark.parametrize("size,slide,offset", [(3600, 900, 0), (3600, 900, 1300), (100, 70, 0), (86_400, 7200, 0)])
+def test_sliding_windows_equal_grouping_by_each_window(spark, size, slide, offset):
+    # Made-up rows: before the epoch, on the bounds of windows, repeated, and with parts missing.
+    times = [-3_600_000, -1, 0, 0, 1, 899_999, 900_000, 3_599_999, 3_600_000, 90_000_000, None]
+    rows = [(d, t, v) for d in ("a", " a", "", None) for t, v in zip(times, [1.5, None, float("nan"), -0.0, 2.0] * 3)]
+    df = (spark.createDataFrame(rows, "device_id string, event_time long, temp double")
+          .withColumn("ts", F.timestamp_millis("event_time")))
+    w = F.window("ts", f"{size} seconds", f"{slide} seconds", f"{offset % slide} seconds")
+    plain = (df.groupBy("device_id", w.alias("w")).agg(F.count("*").alias("n"), F.min("temp"), F.max("temp"), F.avg("temp"))
+             .select("device_id", "w.start", "w.end", "n", "min(temp)", "max(temp)", "avg(temp)"))
+    got = windows.window_stats(df, ["device_id"], "ts", size * 1000, slide_ms=slide * 1000, offset_ms=offset * 1000)
+    assert got.columns == ["device_id", "window_start", "window_end", "n", "min_temp", "max_temp", "avg_temp"]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, plain.collect())))
+
+
+def shuffled_rows(df):
+    """Rows that all shuffles of a DataFrame write."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        while node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_a_reading_is_not_shuffled_once_per_window(spark):
+    readings = spark.range(1000).select(F.lit("d").alias("device_id"), F.timestamp_seconds(F.col("id") * 10_000).alias("ts"),
+                                        F.lit(1.0).alias("temp"))
+    hourly = windows.window_stats(readings, ["device_id"], "ts", 3_600_000, slide_ms=900_000)
+    assert 1000 <= shuffled_rows(hourly) < 1500
+    assert hourly.agg(F.sum("n")).first()[0] == 4000
+
+
+def test_sliding_windows_of_a_stream_close_by_watermark(spark):
+    folder = tempfile.mkdtemp(prefix="keyflow-stream-")
+    spark.range(3).select((F.col("id") * 36_000).alias("s")).write.parquet(f"{folder}/feed")
+    feed = (spark.readStream.schema("s long").parquet(f"{folder}/feed")
+            .select(F.lit("d").alias("device_id"), F.timestamp_seconds("s").alias("ts"), F.lit(1.0).alias("temp")))
+    found = windows.window_stats(feed.withWatermark("ts", "1 hour"), ["device_id"], "ts", 3_600_000, slide_ms=900_000)
+    (found.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/c")
+     .trigger(availableNow=True).start().awaitTermination())
+    assert spark.read.parquet(f"{folder}/out").count() == 8
+
+
 def test_split_scan_equals_plain_scan(spark, sf001):
     readings = read_table(spark, sf001, "readings")
     plain = alerts.jump_alerts(readings, 12.0)
