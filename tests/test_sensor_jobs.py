@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from keyflow.plans import sensors
+from keyflow.sources.tables import read_table
 from tests.oracle import assert_same
+from tests.test_operators import shuffled_rows
 
 JOBS = [
     ("device_window_stats", sensors.device_window_stats, sensors.DEVICE_WINDOW_STATS_SQL),
@@ -54,3 +56,9 @@ def test_job_matches_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_job_matches_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("job", [sensors.window_sliding, sensors.window_sliding_proctime])
+def test_sliding_windows_shuffle_a_reading_about_twice(spark, sf0001, job):
+    """Once to drop copies and once to sum it up, though four windows hold it."""
+    assert shuffled_rows(job(spark, sf0001)) < 2.6 * read_table(spark, sf0001, "readings").count()
