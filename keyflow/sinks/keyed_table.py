@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The folder that Spark writes rows without a part to.
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 class KeyedTable:
     """``merge`` keeps, per key, the row with the greatest ``version`` columns; ``read`` gives the rows.
@@ -98,20 +101,28 @@ class KeyedTable:
             return
         earlier = [n for n in done if n < number]
         listed = self._listed(earlier[-1]) if earlier else {"parts": {}}
-        changed = [r[0] for r in rows.select(self.part).distinct().collect()]
-        held = {p: listed["parts"].get(p, []) for p in changed}
-        new = {p: self._next_run(runs) for p, runs in held.items()}
-        if old := [run for p, (stay, _) in new.items() for run in held[p][stay:]]:
-            rows = rows.unionByName(self._rows(listed, old))
+        parts = dict(listed["parts"])
+        new = {p: self._next_run(runs) for p, runs in parts.items()}
+        # Only a merge that may take up earlier runs has to know its parts before it writes them, which costs a pass over the rows.
+        if full := {p: stay for p, (stay, _) in new.items() if stay < len(parts[p])}:
+            changed = {r[0] or NO_PART for r in rows.select(self.part).distinct().collect()} & full.keys()
+            if old := [run for p in sorted(changed) for run in parts[p][full[p]:]]:
+                rows = rows.unionByName(self._rows(listed, old))
+            parts |= {p: parts[p][:full[p]] for p in changed}
         kept = self._once(rows)
-        if changed:
-            # Spark evens out the files: several for a large part, no more than one for a small one.
-            (kept.withColumn("part", self.part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/g={number}"))
-        folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        parts = listed["parts"] | {p: [*held[p][:stay], [f"g={number}/{folder.getPartitionPathString('part', p)}", level]]
-                                   for p, (stay, level) in new.items()}
+        # Spark evens out the files: several for a large part, no more than one for a small one.
+        (kept.withColumn("part", self.part).hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("part").parquet(f"{self.folder}/g={number}"))
+        for p, folder in self._written(number).items():
+            parts[p] = [*parts.get(p, []), [folder, new.get(p, (0, 0))[1]]]
         self._write_list(number, {"schema": kept.schema.jsonValue(), "parts": parts})
 
+    def _written(self, number: int) -> dict[str, str]:
+        """The parts that merge ``number`` has written, with their folders."""
+        names = [status.getPath().getName() for status in self.fs.listStatus(self._path(f"g={number}"))]
+        unescaped = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        return {unescaped(name.removeprefix("part=")): f"g={number}/{name}" for name in names if name.startswith("part=")}
+
     def _write_list(self, number: int, listed: dict) -> None:
         hidden = self._path(f"lists/.{number:09d}.json")
         file = self.fs.create(hidden, True)

@@ -57,6 +57,36 @@ def test_merges_add_runs_and_seldom_rewrite_rows(spark):
     assert rows(table.read(3)) == [("all", 7, 4.0), *((f"s{i}", i, 1.0) for i in range(4))]
 
 
+def test_only_merges_that_rewrite_files_go_over_their_rows_twice(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    def passes(table, name):
+        before = computed.value
+        table.merge(spark.createDataFrame(spark.sparkContext.parallelize([(name, 1, 1.0), (name, 2, 1.0)], 1).map(counted), SCHEMA))
+        return (computed.value - before) / 2
+
+    total = {"at": F.max("at"), "temp": F.sum("temp")}
+    adding = KeyedTable(spark, tempfile.mkdtemp(prefix="keyflow-table-"), ["sensor"], part=F.lit("all"), combine=total, runs=3)
+    assert [passes(adding, "s") for _ in range(4)] == [1, 1, 2, 1]
+    assert rows(adding.read()) == [("s", 2, 8.0)]
+    replacing = KeyedTable(spark, tempfile.mkdtemp(prefix="keyflow-table-"), ["sensor"], ["at"])
+    assert [passes(replacing, "s") for _ in range(2)] == [1, 2]
+    assert rows(replacing.read()) == [("s", 2, 1.0)]
+
+
+def test_parts_can_have_any_name_or_none(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyflow-table-"), ["sensor"], ["at"], part=F.col("sensor"))
+    names = ["a b", "a/b", "a=b%2F", "é:#?", "", None]
+    for at in (1, 3, 2):
+        table.merge(spark.createDataFrame([(name, at, 1.0) for name in names], SCHEMA))
+    assert {(r.sensor, r.at) for r in table.read().collect()} == {(name, 3) for name in names}
+    assert table.read().count() == len(names)
+
+
 def test_an_empty_merge_gives_an_empty_table(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyflow-table-"), ["sensor"], ["at"])
     table.merge(spark.createDataFrame([], SCHEMA))
